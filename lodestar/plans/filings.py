@@ -191,3 +191,57 @@ def filing_lag_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def filing_activity_monthly(spark: SparkSession, root: str) -> DataFrame:
     return monthly_activity(collapse_filings(read_table(spark, root, "filings")))
+
+
+UPSERT_COLUMNS = ["accession_number", "cik", "form_type", "file_date", "report_date", "acceptance_ts", "doc_count"]
+
+
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("v=") and name[2:].isdigit():
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def read_index(spark: SparkSession, store: str) -> DataFrame:
+    """The latest snapshot of a filing index store."""
+    versions = _versions(spark, f"{store}/snapshots")
+    if not versions:
+        raise FileNotFoundError(f"no snapshot under {store}")
+    return spark.read.parquet(f"{store}/snapshots/v={versions[-1]:08d}")
+
+
+def create_index(filings: DataFrame, store: str) -> None:
+    """Start a store at ``store`` (a new folder) with the collapsed filings as version 0."""
+    collapse_filings(filings).write.mode("errorifexists").parquet(f"{store}/snapshots/v={0:08d}")
+
+
+def upsert_index(spark: SparkSession, store: str, batch: DataFrame) -> dict:
+    """Merge ``batch`` into the latest snapshot and write the next version.
+
+    Per accession number the row with the latest ``acceptance_ts`` wins; ties
+    go to the batch.  Current rows that lose to a different batch row are
+    appended to ``history`` under the new version.  Merging the same batch
+    again yields the same snapshot and an empty history entry.
+    """
+    versions = _versions(spark, f"{store}/snapshots")
+    current = read_index(spark, store).select(*FILING_COLUMNS)
+    incoming = collapse_filings(batch).select(*FILING_COLUMNS)
+    both = current.withColumn("__src", F.lit(0)).unionByName(incoming.withColumn("__src", F.lit(1)))
+    others = [c for c in FILING_COLUMNS if c not in ("accession_number", "acceptance_ts")]
+    winner = (both.groupBy("accession_number")
+              .agg(F.max(F.struct("acceptance_ts", "__src", *others)).alias("w"))
+              .select("accession_number", "w.*"))
+    nxt = versions[-1] + 1
+    winner.select(*FILING_COLUMNS).write.mode("errorifexists").parquet(f"{store}/snapshots/v={nxt:08d}")
+    new = spark.read.parquet(f"{store}/snapshots/v={nxt:08d}")
+    replaced = current.exceptAll(new.select(*current.columns))
+    replaced.withColumn("replaced_in", F.lit(nxt)).write.mode("errorifexists").parquet(f"{store}/history/v={nxt:08d}")
+    return {"version": nxt, "replaced": spark.read.parquet(f"{store}/history/v={nxt:08d}").count()}
