@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.sources.tables import read_table
+from lodestar.operators.profile import missing_profile
+from lodestar.sources.tables import SCHEMAS, read_table
 
 # DuckDB: starts, ends and net change per terminal, month, weekday and hour.
 STATION_FLOW_SQL = """
@@ -81,3 +82,21 @@ def station_flow_job(spark: SparkSession, root: str) -> DataFrame:
 
 def station_daily_dispersion(spark: SparkSession, root: str) -> DataFrame:
     return daily_dispersion(read_table(spark, root, "bike_trips"))
+
+
+def _missing_sql() -> str:
+    parts = []
+    for f in SCHEMAS["bike_trips"].fields:
+        blank = f"count(*) FILTER (WHERE trim({f.name}) = '')" if f.dataType.simpleString() == "string" else "0"
+        parts.append(f"""SELECT '{f.name}' AS "column", count(*) FILTER (WHERE {f.name} IS NULL) AS nulls,
+       CAST({blank} AS BIGINT) AS blanks,
+       (count(*) FILTER (WHERE {f.name} IS NULL) + {blank}) / count(*) AS share FROM bike_trips""")
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB: nulls and blank strings per column of the bike trips.
+MISSING_PROFILE_SQL = _missing_sql()
+
+
+def missing_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return missing_profile(read_table(spark, root, "bike_trips"))
