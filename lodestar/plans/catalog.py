@@ -201,3 +201,25 @@ def validate_bundles_job(spark: SparkSession, root: str) -> DataFrame:
 
 def risk_shares_clean_job(spark: SparkSession, root: str) -> DataFrame:
     return risk_shares_clean(read_table(spark, root, "risks"))
+
+
+def select_bundle(profiles: DataFrame, templates: DataFrame) -> DataFrame:
+    """Match each profile to the first template of its industry whose two rating bands hold it.
+
+    ``profiles``: ``profile_id, industry, rating1, rating2``.  ``templates``:
+    ``template_id, industry, r1_lo, r1_hi, r2_lo, r2_hi, package``; a band is
+    ``lo <= x < hi`` and an upper bound of -1 means unbounded.  An equi-join on
+    industry with the band tests as residual predicates; profiles without a
+    match keep null template fields.
+    """
+    def inside(x: Column, lo: Column, hi: Column) -> Column:
+        return (x >= lo) & ((hi == -1) | (x < hi))
+
+    t = templates.select(F.col("industry").alias("t_industry"), "template_id", "r1_lo", "r1_hi", "r2_lo", "r2_hi",
+                         "package")
+    cond = ((profiles["industry"] == t["t_industry"]) & inside(profiles["rating1"], t["r1_lo"], t["r1_hi"])
+            & inside(profiles["rating2"], t["r2_lo"], t["r2_hi"]))
+    matched = profiles.join(t, cond, "left")
+    first = Window.partitionBy("profile_id").orderBy(F.col("template_id").asc_nulls_last())
+    return (matched.withColumn("__r", F.row_number().over(first)).where("__r = 1")
+            .select("profile_id", "industry", "rating1", "rating2", "template_id", "package"))

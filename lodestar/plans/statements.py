@@ -1,0 +1,67 @@
+"""Financial tables in filing HTML: pick the statement table and read one line item.
+
+Cells come from :func:`lodestar.sources.html.html_tables`.  Per document the
+table with the most financial terms wins; the row whose label is closest to
+the requested one (normalized Levenshtein similarity) gives the amount, which
+is parsed from text such as ``$1,234`` or ``(223)`` and multiplied by the
+scale stated in the document ("in thousands", "in millions").
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lodestar.sources import html
+
+FINANCIAL_TERMS = r"(?i)revenue|income|assets|liabilit|equity|cash|earnings|expense|per share"
+
+
+def parse_amount(text: Column) -> Column:
+    """``$1,234`` to 1234, ``(223)`` to -223; anything else null."""
+    t = F.regexp_replace(F.trim(text), r"[$,\s]", "")
+    neg = t.rlike(r"^\(.*\)$") | t.startswith("-")
+    digits = F.regexp_replace(t, r"^\(|\)$|^-", "")
+    value = F.when(digits.rlike(r"^\d+(\.\d+)?$"), digits.try_cast("double"))
+    return F.when(neg, -value).otherwise(value)
+
+
+def scale_of(text: Column) -> Column:
+    """Multiplier named in the text: thousands, millions or billions (1 when none)."""
+    t = F.lower(text)
+    return (F.when(t.rlike(r"in\s+billions"), F.lit(1e9)).when(t.rlike(r"in\s+millions"), F.lit(1e6))
+            .when(t.rlike(r"in\s+thousands"), F.lit(1e3)).otherwise(F.lit(1.0)))
+
+
+def similarity(a: Column, b: Column) -> Column:
+    """1 - Levenshtein distance / longer length, on lower-cased, space-folded text."""
+    na = F.lower(F.trim(F.regexp_replace(a, r"\s+", " ")))
+    nb = F.lower(F.trim(F.regexp_replace(b, r"\s+", " ")))
+    longest = F.greatest(F.length(na), F.length(nb))
+    return F.when(longest == 0, F.lit(1.0)).otherwise(1 - F.levenshtein(na, nb) / longest)
+
+
+def select_tables(cells: DataFrame) -> DataFrame:
+    """Per document, the table with the most cells holding financial terms (ties: lower table index)."""
+    per = cells.groupBy("page_id", "table").agg(F.count_if(F.col("text").rlike(FINANCIAL_TERMS)).alias("hits"))
+    best = per.where("hits > 0").groupBy("page_id").agg(
+        F.max(F.struct("hits", (-F.col("table")).alias("neg"), "table")).alias("b"))
+    return best.select("page_id", F.col("b.table").alias("table"))
+
+
+def extract_line_item(pages: DataFrame, label: str) -> DataFrame:
+    """The amount of the row best matching ``label`` in each page's statement table."""
+    cells = html.html_tables(pages)
+    chosen = cells.join(select_tables(cells), ["page_id", "table"])
+    label_cells = chosen.where(F.col("col") == 0).select("page_id", "table", "row", F.col("text").alias("row_label"))
+    amounts = (chosen.where(F.col("col") > 0).withColumn("amount", parse_amount(F.col("text")))
+               .where(F.col("amount").isNotNull())
+               .groupBy("page_id", "table", "row").agg(F.min_by("amount", "col").alias("amount")))
+    rows = label_cells.join(amounts, ["page_id", "table", "row"])
+    scored = rows.withColumn("score", similarity(F.col("row_label"), F.lit(label)))
+    best = scored.withColumn("r", F.row_number().over(
+        Window.partitionBy("page_id").orderBy(F.col("score").desc(), "row"))).where("r = 1")
+    scales = html.html_text(pages).select("page_id", scale_of(F.col("text")).alias("scale"))
+    return (best.join(scales, "page_id").select(
+        "page_id", "table", F.lit(label).alias("label"), F.col("row_label").alias("matched_label"), "score",
+        "scale", F.col("amount").alias("amount_text_value"), (F.col("amount") * F.col("scale")).alias("amount")))
