@@ -131,3 +131,104 @@ def join_with_indicator(left: DataFrame, right: DataFrame, on: Sequence[str],
     flag = (F.when(F.col(lmark) & F.col(rmark), "both")
             .when(F.col(lmark), "left_only").otherwise("right_only"))
     return joined.withColumn(name, flag).drop(lmark, rmark)
+
+
+def join_inner(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    return left.join(right, list(on), "inner")
+
+
+def join_left(left: DataFrame, right: DataFrame, on: Sequence[str], indicator: bool = False) -> DataFrame:
+    """Left join (duplicates multiply); ``indicator`` adds ``_merge`` = both or left_only."""
+    return join_with_indicator(left, right, on, "left") if indicator else left.join(right, list(on), "left")
+
+
+def join_full(frames: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
+    """N-way full outer join on shared keys (``coalesce``-d by Spark's using-join)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.join(f, list(on), "full")
+    return out
+
+
+def align(left: DataFrame, right: DataFrame, key: str, op: str | None = None,
+          cols: Sequence[str] | None = None) -> DataFrame:
+    """Full join on an explicit key; with ``op`` combine same-named columns (``+ - * /``), missing as null."""
+    joined = left.alias("l").join(right.alias("r"), key, "full")
+    if op is None:
+        return joined
+    ops = {"+": lambda a, b: a + b, "-": lambda a, b: a - b, "*": lambda a, b: a * b,
+           "/": lambda a, b: F.try_divide(a, b)}
+    shared = cols or [c for c in left.columns if c in right.columns and c != key]
+    return joined.select(key, *[ops[op](F.col(f"l.{c}"), F.col(f"r.{c}")).alias(c) for c in shared])
+
+
+def join_theta(left: DataFrame, right: DataFrame, on: Sequence[str], condition: Column,
+               how: str = "inner") -> DataFrame:
+    """Equality on ``on`` plus a residual condition (written on aliases ``l`` and ``r``)."""
+    l, r = left.alias("l"), right.alias("r")
+    eq = None
+    for k in on:
+        e = F.col(f"l.{k}") == F.col(f"r.{k}")
+        eq = e if eq is None else eq & e
+    return l.join(r, eq & condition if eq is not None else condition, how)
+
+
+def join_semi(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    return left.join(right.select(*on), list(on), "left_semi")
+
+
+def join_anti(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    return left.join(right.select(*on), list(on), "left_anti")
+
+
+def join_radius(points: DataFrame, sites: DataFrame, km: float, *, lat: str = "lat", lon: str = "lon",
+                site_lat: str = "site_lat", site_lon: str = "site_lon") -> DataFrame:
+    """Point-site pairs strictly within ``km`` great-circle distance, without a cross join.
+
+    Both sides get grid cells of at least ``km`` on a side; a site is copied to
+    its cell and the eight neighbours, so the join is an equi-join on the cell
+    and the exact distance is the residual filter.
+    """
+    from lodestar.functions.geo import haversine_km
+
+    deg = km / 111.0  # a degree of latitude is about 111 km
+    # Longitude cells shrink with latitude; sizing them at 80 degrees keeps them wide enough below it.
+    lon_deg = deg / 0.17
+
+    def cell(la: Column, lo: Column):
+        return F.floor(la / deg).cast("long"), F.floor(lo / lon_deg).cast("long")
+
+    pc = cell(F.col(lat), F.col(lon))
+    p = points.withColumns({"__cy": pc[0], "__cx": pc[1]})
+    sc = cell(F.col(site_lat), F.col(site_lon))
+    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
+    s = (sites.withColumns({"__sy": sc[0], "__sx": sc[1]}).withColumn("__o", F.explode(offsets))
+         .withColumns({"__cy": F.col("__sy") + F.col("__o.dy"), "__cx": F.col("__sx") + F.col("__o.dx")})
+         .drop("__sy", "__sx", "__o"))
+    pairs = p.join(s, ["__cy", "__cx"])
+    return pairs.where(haversine_km(F.col(lat), F.col(lon), F.col(site_lat), F.col(site_lon)) < km) \
+        .drop("__cy", "__cx")
+
+
+def join_fuzzy(left: DataFrame, right: DataFrame, left_col: str, right_col: str, k: int = 1,
+               gram: int = 3, max_candidates_per_gram: int | None = None) -> DataFrame:
+    """Best ``k`` right names per left name by normalized Levenshtein similarity.
+
+    Candidates share at least one character ``gram`` (blocking by an equi-join
+    on grams); pairs are scored once.  Pairs sharing no gram are not compared,
+    which is the usual recall trade of blocking; test recall on your data.
+    """
+    def grams(df: DataFrame, col: str, idcol: str) -> DataFrame:
+        norm = F.lower(F.regexp_replace(F.col(col), r"\s+", " "))
+        g = F.transform(F.sequence(F.lit(1), F.greatest(F.length(norm) - gram + 1, F.lit(1))),
+                        lambda i: F.substring(norm, i, gram))
+        return df.select(F.col(col).alias(idcol), F.explode(F.array_distinct(g)).alias("__g")).distinct()
+
+    lg, rg = grams(left, left_col, "__l"), grams(right, right_col, "__r")
+    cand = lg.join(rg, "__g").select("__l", "__r").distinct()
+    nl, nr = F.lower(F.col("__l")), F.lower(F.col("__r"))
+    longest = F.greatest(F.length(nl), F.length(nr))
+    scored = cand.withColumn("score", F.when(longest == 0, 1.0).otherwise(1 - F.levenshtein(nl, nr) / longest))
+    top = Window.partitionBy("__l").orderBy(F.col("score").desc(), "__r")
+    return (scored.withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= k)
+            .select(F.col("__l").alias(left_col), F.col("__r").alias(f"match_{right_col}"), "score", "rank"))

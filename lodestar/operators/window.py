@@ -54,3 +54,49 @@ def lag_diff_days(partition: Sequence[str], order: Sequence[Column], date_col: s
     """Days since the previous row's date in the partition; null for the first row."""
     w = Window.partitionBy(*partition).orderBy(*order)
     return F.datediff(F.col(date_col), F.lag(date_col).over(w))
+
+
+def rank_in_group(df: DataFrame, by: Sequence[str], order: Column, n: int | None = None,
+                  ties: str = "max") -> DataFrame:
+    """Top-n per group.  ``ties='max'``: rank = rows at least as good (ties share the worst rank,
+    and a tie across the cut-off drops whole); ``'first'``: row number."""
+    if ties == "max":
+        rank = rank_ties_max(by, order)
+    else:
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy(order))
+    out = df.withColumn("rank", rank)
+    return out.where(F.col("rank") <= n) if n is not None else out
+
+
+def row_index(df: DataFrame, order: str, buckets: int = 1024) -> DataFrame:
+    """Dense 0-based index along a numeric ``order`` column (unique values), without a global window."""
+    counted = df.withColumn("__one", F.lit(1))
+    out = global_running_sum(counted, order, ["__one"], buckets=buckets)
+    return out.withColumn("row_index", F.col("cum___one") - 1).drop("__one", "cum___one")
+
+
+def lag_diff(df: DataFrame, col: str, by: Sequence[str], order: Sequence[str], first: str = "null") -> DataFrame:
+    """Difference from the previous row in the group; the first row gets null (or 0 with ``first='zero'``)."""
+    w = Window.partitionBy(*by).orderBy(*order)
+    diff = F.col(col) - F.lag(col).over(w)
+    return df.withColumn(f"{col}_diff", F.coalesce(diff, F.lit(0)) if first == "zero" else diff)
+
+
+def first_last(df: DataFrame, col: str, by: Sequence[str], order: str) -> DataFrame:
+    """First and last value of the group (by ``order``) and their span, on every row."""
+    grp = df.groupBy(*by).agg(F.min_by(col, order).alias(f"first_{col}"), F.max_by(col, order).alias(f"last_{col}"))
+    out = df.join(grp, list(by), "left")
+    return out.withColumn(f"span_{col}", F.col(f"last_{col}") - F.col(f"first_{col}"))
+
+
+def running_total(df: DataFrame, col: str, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Inclusive cumulative sum per group in ``order`` (a tie-breaking order makes it deterministic)."""
+    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn(f"running_{col}", F.sum(col).over(w))
+
+
+def rolling_mean(df: DataFrame, col: str, by: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
+    """Centred moving average over k rows; null near the edges where the window is incomplete."""
+    before, after = (k - 1) // 2, k // 2
+    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(-before, after)
+    return df.withColumn(f"rolling_{col}", F.when(F.count(F.lit(1)).over(w) == k, F.avg(col).over(w)))
