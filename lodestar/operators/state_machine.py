@@ -73,6 +73,39 @@ def _run(machine: Machine, state: str, events: list[str], amounts: list[float]):
     return state, delta, invalid, bad
 
 
+def _grouped_scan(df: DataFrame, keys: list[str], order: list[str], fn, schema: str) -> DataFrame:
+    """Call ``fn(key_values, rows)`` once per group, groups taken from a sorted partition scan.
+
+    Rows are hash-partitioned by ``keys`` and sorted within each partition, so
+    a group is contiguous; the scan keeps only the current group in memory
+    and has no per-group setup cost.
+    """
+    cols = df.columns
+    key_idx = [cols.index(k) for k in keys]
+    names = [f.strip().split(" ")[0] for f in schema.split(",")]
+
+    def run(batches):
+        current, rows, out = None, [], []
+        for pdf in batches:
+            for row in pdf.itertuples(index=False, name=None):
+                k = tuple(row[i] for i in key_idx)
+                if k != current:
+                    if rows:
+                        out.extend(fn(current, rows))
+                    current, rows = k, []
+                rows.append(row)
+            if len(out) >= 10_000:
+                yield pd.DataFrame(out, columns=names)
+                out = []
+        if rows:
+            out.extend(fn(current, rows))
+        if out:
+            yield pd.DataFrame(out, columns=names)
+
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return ordered.mapInPandas(run, schema)
+
+
 def replay(events: DataFrame, machine: Machine, *, key: str, seq: str, event: str, amount: str,
            block_width: int = 1 << 16) -> tuple[DataFrame, DataFrame]:
     """Final ``(key, state, balance, events, invalid)`` per key and the invalid events.
@@ -83,43 +116,42 @@ def replay(events: DataFrame, machine: Machine, *, key: str, seq: str, event: st
     ev = events.select(F.col(key).alias("key"), F.col(seq).alias("seq"), F.col(event).alias("event"),
                        F.col(amount).cast("double").alias("amount")).where(F.col("key").isNotNull())
     ev = ev.withColumn("block", F.floor(F.col("seq") / block_width).cast("long"))
+    ev = ev.select("key", "block", "seq", "event", "amount")
+    order = ["seq", F.col("event").asc_nulls_first(), F.col("amount").asc_nulls_first()]
     states = machine.states
 
-    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["seq", "event", "amount"], na_position="first", kind="mergesort")
-        evs, amts = pdf["event"].tolist(), pdf["amount"].tolist()
-        rows = []
-        for s in states:
-            end, delta, invalid, _ = _run(machine, s, evs, amts)
-            rows.append((int(pdf["key"].iloc[0]), int(pdf["block"].iloc[0]), s, end, delta, invalid, len(evs)))
-        return pd.DataFrame(rows, columns=["key", "block", "start", "end", "delta", "invalid", "n"])
+    def summarize(k, rows):
+        evs, amts = [r[3] for r in rows], [r[4] for r in rows]
+        out = []
+        for st in states:
+            end, delta, invalid, _ = _run(machine, st, evs, amts)
+            out.append((k[0], k[1], st, end, delta, invalid, len(evs)))
+        return out
 
-    summaries = ev.groupBy("key", "block").applyInPandas(summarize, _SUMMARY)
+    summaries = _grouped_scan(ev, ["key", "block"], order, summarize, _SUMMARY)
 
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        table = {(b, s): (e, d, i, n) for b, s, e, d, i, n in
-                 pdf[["block", "start", "end", "delta", "invalid", "n"]].itertuples(index=False)}
+    def chain(k, rows):
+        table = {(r[1], r[2]): (r[3], r[4], r[5], r[6]) for r in rows}
         state, balance, invalid, n = machine.start, 0.0, 0, 0
         starts = []
-        for b in sorted(pdf["block"].unique()):
-            starts.append((int(pdf["key"].iloc[0]), int(b), state))
+        for b in sorted({r[1] for r in rows}):
+            starts.append((k[0], b, state))
             e, d, i, c = table[(b, state)]
             state, balance, invalid, n = e, balance + d, invalid + i, n + c
-        out = pd.DataFrame(starts, columns=["key", "block", "start"])
-        out["final_state"], out["balance"], out["events"], out["invalid"] = state, balance, n, invalid
-        return out
+        return [(key_, b, st, state, balance, n, invalid) for key_, b, st in starts]
 
-    chained = summaries.groupBy("key").applyInPandas(
-        chain, "key long, block long, start string, final_state string, balance double, events long, invalid long")
-    final = chained.select("key", F.col("final_state").alias("state"), "balance", "events", "invalid").distinct()
+    chained = _grouped_scan(summaries, ["key"], ["block", "start"], chain,
+                            "key long, block long, start string, final_state string, balance double, "
+                            "events long, invalid long")
+    final = (chained.groupBy("key").agg(F.first("final_state").alias("state"), F.first("balance").alias("balance"),
+                                        F.first("events").alias("events"), F.first("invalid").alias("invalid")))
 
-    def rejects(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["seq", "event", "amount"], na_position="first", kind="mergesort")
-        _, _, _, bad = _run(machine, pdf["start"].iloc[0], pdf["event"].tolist(), pdf["amount"].tolist())
-        rows = [(int(pdf["key"].iloc[i]), int(pdf["seq"].iloc[i]), pdf["event"].iloc[i], st) for i, st in bad]
-        return pd.DataFrame(rows, columns=["key", "seq", "event", "state"])
+    def rejects(k, rows):
+        start = rows[0][5]
+        _, _, _, bad = _run(machine, start, [r[3] for r in rows], [r[4] for r in rows])
+        return [(rows[i][0], rows[i][2], rows[i][3], st) for i, st in bad]
 
     starts = chained.select("key", "block", "start")
-    rejected = (ev.join(starts, ["key", "block"]).groupBy("key", "block")
-                .applyInPandas(rejects, "key long, seq long, event string, state string"))
+    rejected = _grouped_scan(ev.join(starts, ["key", "block"]).select("key", "block", "seq", "event", "amount", "start"),
+                             ["key", "block"], order, rejects, "key long, seq long, event string, state string")
     return final, rejected

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.session import new_output_dir
+from lodestar.session import new_output_dir, spread
 from lodestar.sources import weblog as wl
 from lodestar.sources.tables import read_table
 
@@ -103,7 +103,7 @@ def approx_distinct_hosts(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def _requests(spark: SparkSession, root: str) -> DataFrame:
-    return wl.parsed_requests(read_table(spark, root, "weblog"))
+    return wl.parsed_requests(spread(read_table(spark, root, "weblog")))
 
 
 def access_log_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +113,7 @@ def access_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     not add up to the input rows.
     """
     raw = read_table(spark, root, "weblog")
-    paths = wl.write_ingest(raw, new_output_dir(spark, "weblog-ingest"))
+    paths = wl.write_ingest(spread(raw), new_output_dir(spark, "weblog-ingest"))
     requests = spark.read.parquet(paths["requests"]).select(*wl.REQUEST_COLUMNS)
     rejected = spark.read.parquet(paths["quarantine"]) if _exists(spark, paths["quarantine"]) else None
     n_in, n_ok = raw.count(), requests.count()

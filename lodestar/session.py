@@ -62,3 +62,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df, min_partitions: int | None = None):
+    """Spread rows over every task slot when a scan yields fewer partitions than slots.
+
+    CPU-heavy row work (regular-expression parsing, HTML, tokenizing) before
+    the first shuffle runs one task per scan partition; a small table stored
+    as one file would use a single core.  Large inputs already have many
+    partitions and are returned unchanged, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -82,8 +82,9 @@ def rejected_lines(weblog: DataFrame) -> DataFrame:
 def write_ingest(weblog: DataFrame, out_dir: str) -> dict[str, str]:
     """Parse once and write requests and quarantined lines in one pass.
 
-    Both land in one dataset partitioned by ``quarantined`` and UTC ``day``
-    (the ingest day for rejects), so the raw log is scanned a single time.
+    Both land in one dataset partitioned by ``quarantined`` and UTC ``month``
+    (``yyyy-MM``; the ingest month for rejects), so the raw log is scanned a
+    single time and readers can prune by month without a file per day and task.
     Returns the paths of the request table and the quarantine table.
     """
     parsed = parse_lines(weblog)
@@ -93,7 +94,7 @@ def write_ingest(weblog: DataFrame, out_dir: str) -> dict[str, str]:
           for c in REQUEST_COLUMNS],
         F.when(quarantined, F.col("line")).alias("line"), F.col("reason"),
         quarantined.alias("quarantined"),
-        F.coalesce(F.to_date("ts"), F.to_date("ingest_ts")).alias("day"),
+        F.date_format(F.coalesce(F.col("ts"), F.col("ingest_ts")), "yyyy-MM").alias("month"),
     )
-    out.write.mode("errorifexists").partitionBy("quarantined", "day").parquet(out_dir)
+    out.write.mode("errorifexists").partitionBy("quarantined", "month").parquet(out_dir)
     return {"requests": f"{out_dir}/quarantined=false", "quarantine": f"{out_dir}/quarantined=true"}
