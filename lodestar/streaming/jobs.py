@@ -10,6 +10,8 @@ executor heap.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -144,3 +146,24 @@ SELECT date_trunc('hour', ts) AS hour, status, count(*) AS requests FROM request
 LANGUAGE_TOKENS_SQL = _sql_parts()[1] + """
 SELECT lang, source, count(*) AS documents, CAST(sum(len(toks)) AS BIGINT) AS tokens FROM dt GROUP BY ALL
 """
+
+
+def run_replay_stream(spark: SparkSession, account_events: DataFrame, out_dir: str,
+                      machine=None) -> DataFrame:
+    """Collect a stream of ``account, seq, event, amount`` rows and replay them per account.
+
+    The stream is appended exactly once to a Parquet file sink (its commit log
+    and checkpoint make restarts safe).  The replay then orders every
+    account's events by ``seq``, so the result does not depend on arrival
+    order or on how the stream was cut into batches.  Invalid events are
+    written to ``out_dir/rejects``.
+    """
+    from lodestar.operators.state_machine import ACCOUNT_MACHINE
+    from lodestar.plans.accounts import replay_accounts
+
+    q = (account_events.writeStream.format("parquet").option("path", f"{out_dir}/events")
+         .option("checkpointLocation", f"{out_dir}/_checkpoints/events").trigger(availableNow=True).start())
+    q.awaitTermination()
+    collected = spark.read.parquet(f"{out_dir}/events")
+    reject_dir = f"{out_dir}/rejects-{uuid.uuid4().hex[:12]}"
+    return replay_accounts(collected, machine or ACCOUNT_MACHINE, reject_path=reject_dir)
