@@ -112,7 +112,8 @@ def with_group_stat(df: DataFrame, col: str, by: Sequence[str], stat: str = "sha
     group is not gathered into one task.
     """
     agg = {"share": F.sum(col), "mean": F.avg(col), "std": F.stddev_samp(col)}[stat]
-    groups = df.groupBy(*by).agg(agg.alias("__g"))
+    # Fresh column identities for the group side, which is derived from ``df``.
+    groups = df.groupBy(*by).agg(agg.alias("__g")).select(*[F.col(k).alias(k) for k in by], "__g")
     on = [df[k].eqNullSafe(groups[k]) for k in by]
     joined = df.join(groups, on, "left").select(*[df[c] for c in df.columns], groups["__g"])
     value = F.col(col) / F.col("__g") if stat == "share" else F.col("__g")

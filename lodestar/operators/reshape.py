@@ -46,7 +46,7 @@ def complete_grid(df: DataFrame, keys: Sequence[str], fill: dict | None = None,
 def explode_delimited(df: DataFrame, col: str, sep: str, trim: bool = True) -> DataFrame:
     """One row per delimited item (``sep`` is a regular expression)."""
     items = F.split(F.col(col), sep)
-    item = F.explode(F.transform(items, F.trim) if trim else items)
+    item = F.explode(F.transform(items, lambda x: F.trim(x)) if trim else items)
     return df.withColumn(col, item)
 
 

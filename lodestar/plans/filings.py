@@ -88,7 +88,7 @@ def normalized_form(col: str = "form_type") -> Column:
 
 def has_item(item: str, col: str = "items") -> Column:
     """True when the comma-separated item list holds ``item`` (entries trimmed)."""
-    return F.coalesce(F.array_contains(F.transform(F.split(F.col(col), ","), F.trim), F.lit(item)),
+    return F.coalesce(F.array_contains(F.transform(F.split(F.col(col), ","), lambda x: F.trim(x)), F.lit(item)),
                       F.lit(False))
 
 

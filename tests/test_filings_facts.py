@@ -56,3 +56,9 @@ def test_asof_join_agrees_with_brute_force(spark):
             got = asof_join(ldf, rdf, by=["k"], left_time="t", right_time="rt", direction=direction,
                             tolerance=tol, prefer=["rv"], bucket_width=100)
             assert_same_rows([tuple(r) for r in got.collect()], _brute_asof(left, right, direction, tol))
+
+
+def test_item_lists_are_trimmed(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([("7.01, 2.02",), (" 2.02 ",), ("9.01",), (None,)], "items string")
+    assert [r[0] for r in df.select(fi.has_item("2.02")).collect()] == [True, True, False, False]
