@@ -107,3 +107,10 @@ def failure_gaps_job(spark: SparkSession, root: str) -> DataFrame:
 
 def reliability_summary(spark: SparkSession, root: str) -> DataFrame:
     return reliability(valid_failures(read_table(spark, root, "failures")))
+
+
+def rolling_repair(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Centred moving average of repair time over k consecutive failures of each system."""
+    from lodestar.operators.window import rolling_mean
+    valid = valid_failures(read_table(spark, root, "failures")).distinct()
+    return rolling_mean(valid, "repair_time", ["system"], ["failed_on", "item", "repair_time"], k)

@@ -75,3 +75,22 @@ def net_positions_job(spark: SparkSession, root: str) -> DataFrame:
 
 def trades_asof_quotes(spark: SparkSession, root: str) -> DataFrame:
     return trades_with_quotes(read_table(spark, root, "trades"), read_table(spark, root, "quotes"))
+
+
+def firm_name_variants(trades: DataFrame) -> DataFrame:
+    """Every raw firm spelling with its canonical (normalized) firm and the similarity of the two.
+
+    The canonical list is the set of normalized names; each raw spelling is
+    matched to its closest canonical name by a gram-blocked fuzzy join, so a
+    spelling whose normalization went wrong still finds its firm.
+    """
+    from lodestar.operators.joins import join_fuzzy
+
+    raw = trades.select(F.col("firm").alias("spelling")).where(F.col("spelling").isNotNull()).distinct()
+    canonical = trades.select(normalized_firm().alias("firm")).where(F.col("firm") != "").distinct()
+    best = join_fuzzy(raw, canonical, "spelling", "firm", k=1)
+    return best.select("spelling", F.col("match_firm").alias("firm"), "score")
+
+
+def firm_name_variants_job(spark: SparkSession, root: str) -> DataFrame:
+    return firm_name_variants(read_table(spark, root, "trades"))
