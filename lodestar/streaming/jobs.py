@@ -30,9 +30,15 @@ LANG_SCHEMA = T.StructType([T.StructField("lang", T.StringType()), T.StructField
 WATCH_FORMS = ("8-K", "10-Q", "10-K")
 
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _use_rocksdb(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    """Keep large stream state in RocksDB unless the session already chose a provider."""
+    current = spark.conf.get(_PROVIDER, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_PROVIDER, _ROCKSDB)
 
 
 def run_status_counts(spark: SparkSession, root: str, out_dir: str, max_files_per_trigger: int = 64,
