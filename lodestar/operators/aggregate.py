@@ -118,3 +118,34 @@ def with_group_stat(df: DataFrame, col: str, by: Sequence[str], stat: str = "sha
     joined = df.join(groups, on, "left").select(*[df[c] for c in df.columns], groups["__g"])
     value = F.col(col) / F.col("__g") if stat == "share" else F.col("__g")
     return joined.withColumn(f"{col}_{stat}", value).drop("__g")
+
+
+def histogram(df: DataFrame, col: str, bins: int = 30, by: Sequence[str] = (), log: bool = False) -> DataFrame:
+    """Equal-width bins from each group's minimum to maximum (the last bin closed).
+
+    Per group and bin: ``lo``, ``hi``, count, density and cumulative share,
+    empty bins included, plus ``modal`` marking the fullest bin.  With ``log``
+    the bins are equal-width in log10 of positive values.
+    """
+    from pyspark.sql import Window
+
+    keys = list(by)
+    x = F.log10(F.col(col)) if log else F.col(col)
+    data = df.select(*keys, x.alias("__x")).where(F.col("__x").isNotNull())
+    stats = data.groupBy(*keys).agg(F.min("__x").alias("__lo"), F.max("__x").alias("__hi"),
+                                    F.count(F.lit(1)).alias("__n"))
+    width = (F.col("__hi") - F.col("__lo")) / bins
+    joined = data.join(stats, keys) if keys else data.crossJoin(F.broadcast(stats))
+    idx = F.least(F.coalesce(F.floor((F.col("__x") - F.col("__lo")) / width), F.lit(0)).cast("int"), F.lit(bins - 1))
+    counts = joined.groupBy(*keys, idx.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    grid = stats.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    cells = grid.join(counts, [*keys, "bin"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    w = Window.partitionBy(*keys).orderBy("bin")
+    lo = F.col("__lo") + F.col("bin") * width
+    hi = F.col("__lo") + (F.col("bin") + 1) * width
+    out = cells.select(
+        *keys, "bin", (F.pow(10.0, lo) if log else lo).alias("lo"), (F.pow(10.0, hi) if log else hi).alias("hi"),
+        F.col("n").cast("bigint").alias("count"), (F.col("n") / (F.col("__n") * width)).alias("density"),
+        (F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)) / F.col("__n")).alias("cumulative_share"),
+        (F.col("n") == F.max("n").over(Window.partitionBy(*keys))).alias("modal"))
+    return out

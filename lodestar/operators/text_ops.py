@@ -190,3 +190,11 @@ def taxonomy_similarity(pairs: DataFrame, closure: DataFrame, max_depth: int | N
     depth = max_depth or closure.agg(F.max("depth")).first()[0] + 1
     return best.select("a", "b", "path", (1 / (1 + F.col("path"))).alias("path_similarity"),
                        (-F.log((F.col("path") + 1) / F.lit(2.0 * depth))).alias("lch_similarity"))
+
+
+def ngram_counts(docs: DataFrame, n: int, tokens: str = "tokens", min_count: int = 1) -> DataFrame:
+    """Counts of n-token phrases (adjacent within a document), as ``phrase`` joined by spaces."""
+    arr = F.col(tokens)
+    grams = F.transform(F.sequence(F.lit(0), F.size(arr) - n), lambda i: F.array_join(F.slice(arr, i + 1, n), " "))
+    long = docs.where(F.size(arr) >= n).select(F.explode(grams).alias("phrase"))
+    return long.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)

@@ -283,3 +283,21 @@ def test_two_way_and_dispersion(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 2.0), ("b", 2.0)], "g string, x double")
     got = {r["g"]: r for r in st.dispersion(df, "x", ["g"]).collect()}
     assert got["a"]["variance"] == 1.0 and got["b"]["ratio"] == 0.0
+
+
+def test_histogram_groups_and_ngrams(spark, sf001):
+    trips = spark.read.parquet(f"{sf001}/trips.parquet")
+    h = ag.histogram(trips, "fare_amount", 10, by=["payment_type"])
+    totals = h.groupBy("payment_type").agg(F.sum("count").alias("c"), F.max("cumulative_share").alias("s")).collect()
+    counts = {r["payment_type"]: r["count"] for r in trips.where("fare_amount is not null").groupBy("payment_type").count().collect()}
+    assert all(r["c"] == counts[r["payment_type"]] and abs(r["s"] - 1) < 1e-9 for r in totals)
+    docs = spark.createDataFrame([(1, ["a", "b", "c", "a", "b", "c"])], "doc_id long, tokens array<string>")
+    got = {r["phrase"]: r["n"] for r in to.ngram_counts(docs, 3).collect()}
+    assert got == {"a b c": 2, "b c a": 1, "c a b": 1}
+
+
+def test_ols_without_intercept(spark):
+    from lodestar.plans.trips import fit_ols
+    df = spark.createDataFrame([(1.0, 2.0), (2.0, 4.1), (3.0, 5.9)], "x double, y double")
+    rows = fit_ols(df, "y", ["x"], intercept=False).collect()
+    assert [r["term"] for r in rows] == ["x"] and abs(rows[0]["estimate"] - (2 + 4.1 * 2 + 5.9 * 3) / 14) < 1e-9
