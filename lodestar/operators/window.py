@@ -100,3 +100,31 @@ def rolling_mean(df: DataFrame, col: str, by: Sequence[str], order: Sequence[str
     before, after = (k - 1) // 2, k // 2
     w = Window.partitionBy(*by).orderBy(*order).rowsBetween(-before, after)
     return df.withColumn(f"rolling_{col}", F.when(F.count(F.lit(1)).over(w) == k, F.avg(col).over(w)))
+
+
+def bucketed_lag(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, bucket: Column,
+                 name: str = "prev") -> DataFrame:
+    """The previous row's ``value`` per key under ``order``, without one window per key.
+
+    Rows are cut into (key, bucket) ranges; ``bucket`` must not decrease along
+    ``order`` (a year of a date, for example).  Inside a bucket ``lag`` gives
+    the answer; the first row of a bucket takes the last row of the nearest
+    earlier bucket, found by a scan over one row per (key, bucket).  A hot key
+    is spread over its buckets.
+    """
+    key, order = list(key), list(order)
+    b = df.withColumn("__b", bucket)
+    inner = Window.partitionBy(*key, "__b").orderBy(*order)
+    lagged = b.withColumn(name, F.lag(value).over(inner))
+    last = (b.groupBy(*key, "__b").agg(F.max(F.struct(*[F.col(c) for c in order], F.col(value).alias("__v")))
+                                       .alias("__last")))
+    earlier = Window.partitionBy(*key).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select(*[F.col(k).alias(k) for k in key], F.col("__b").alias("__b"),
+                        F.last(F.col("__last.__v"), ignorenulls=True).over(earlier).alias("__carry"))
+    on = [lagged[k].eqNullSafe(carry[k]) for k in key] + [lagged["__b"] == carry["__b"]]
+    lagged = lagged.withColumn("__first", F.row_number().over(inner) == 1)
+    joined = lagged.join(carry, on, "left")
+    out = joined.select(*[lagged[c] for c in df.columns], lagged[name], lagged["__first"], carry["__carry"])
+    # Only a bucket's first row lacks a previous row inside the bucket.
+    out = out.withColumn(name, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col(name)))
+    return out.drop("__carry", "__first")

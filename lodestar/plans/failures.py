@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.dates import US_OR_ISO_DATE, parse_date_formats
+from lodestar.operators.window import bucketed_lag
 from lodestar.session import new_output_dir
 from lodestar.sources.tables import read_table
 
@@ -70,14 +71,21 @@ def write_failure_ingest(failures: DataFrame, out_dir: str) -> dict[str, str]:
 
 
 def failure_gaps(valid: DataFrame) -> DataFrame:
-    """Days since the item's previous failure (null for its first), first and last dates."""
+    """Days since the item's previous failure (null for its first), first and last dates.
+
+    The previous failure comes from a lag within (item, year) buckets with a
+    carry-in from earlier years, and the first and last dates from a grouped
+    aggregate joined back, so an item with very many failures is not one task.
+    """
     d = valid.distinct()
-    ordered = Window.partitionBy("item").orderBy("failed_on", "repair_time", "system")
-    whole = Window.partitionBy("item")
-    return d.select(*TYPED_COLUMNS,
-                    F.datediff("failed_on", F.lag("failed_on").over(ordered)).alias("gap_days"),
-                    F.min("failed_on").over(whole).alias("first_failure"),
-                    F.max("failed_on").over(whole).alias("last_failure"))
+    prev = bucketed_lag(d, ["item"], ["failed_on", "repair_time", "system"], "failed_on", F.year("failed_on"),
+                        name="__prev")
+    span = d.groupBy("item").agg(F.min("failed_on").alias("first_failure"), F.max("failed_on").alias("last_failure"))
+    span = span.select(F.col("item").alias("item"), "first_failure", "last_failure")
+    joined = prev.join(span, prev["item"].eqNullSafe(span["item"]), "left")
+    return joined.select(*[prev[c] for c in TYPED_COLUMNS],
+                         F.datediff(prev["failed_on"], prev["__prev"]).alias("gap_days"),
+                         "first_failure", "last_failure")
 
 
 def reliability(valid: DataFrame) -> DataFrame:

@@ -301,3 +301,22 @@ def test_ols_without_intercept(spark):
     df = spark.createDataFrame([(1.0, 2.0), (2.0, 4.1), (3.0, 5.9)], "x double, y double")
     rows = fit_ols(df, "y", ["x"], intercept=False).collect()
     assert [r["term"] for r in rows] == ["x"] and abs(rows[0]["estimate"] - (2 + 4.1 * 2 + 5.9 * 3) / 14) < 1e-9
+
+
+def test_bucketed_lag_matches_plain_lag(spark):
+    rng = np.random.default_rng(9)
+    # Made-up keyed dates: one hot key over ten years and a few small ones, with ties.
+    rows = [("hot", dt.date(2015, 1, 1) + dt.timedelta(days=int(d)), float(rng.integers(0, 3)))
+            for d in rng.integers(0, 3650, 400)]
+    rows += [(k, dt.date(2020, 1, 1) + dt.timedelta(days=int(d)), 1.0) for k in "abc" for d in rng.integers(0, 900, 5)]
+    df = spark.createDataFrame(rows, "k string, d date, v double")
+    got = wn.bucketed_lag(df, ["k"], ["d", "v"], "d", F.year("d")).collect()
+    expected = {}
+    for k in {r[0] for r in rows}:
+        seq = sorted((d, v) for kk, d, v in rows if kk == k)
+        for i, (d, v) in enumerate(seq):
+            expected.setdefault((k, d, v), []).append(seq[i - 1][0] if i else None)
+    actual = {}
+    for r in got:
+        actual.setdefault((r["k"], r["d"], r["v"]), []).append(r["prev"])
+    assert {k: sorted(v, key=str) for k, v in actual.items()} == {k: sorted(v, key=str) for k, v in expected.items()}
