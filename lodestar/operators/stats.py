@@ -42,6 +42,8 @@ def residual_ss(df: DataFrame, cols: Sequence[str], y: str) -> tuple[float, int,
 
 def _dummies(df: DataFrame, factor: str) -> tuple[DataFrame, list[str]]:
     levels = [r[0] for r in df.select(factor).distinct().orderBy(factor).limit(10_001).collect()]
+    if len(levels) > 10_000:
+        raise ValueError(f"{factor} has more than 10000 levels; a dummy-coded model is not sensible")
     names = [f"__{factor}_{i}" for i in range(1, len(levels))]
     return df.withColumns({n: (F.col(factor) == F.lit(v)).cast("double") for n, v in zip(names, levels[1:])}), names
 

@@ -80,7 +80,7 @@ def schema_from_definition(definition: Sequence[tuple[str, str]]) -> T.StructTyp
 def read_with_definition(spark: SparkSession, paths: str | list[str], definition_path: str,
                          sep: str = ",") -> DataFrame:
     """Read headerless delimited data whose column names and kinds sit in a side file (``name: kind``)."""
-    rows = spark.read.text(definition_path).where(F.col("value").contains(":")).limit(100_000).collect()
+    rows = spark.read.text(definition_path).where(F.col("value").contains(":")).collect()
     definition = [tuple(r["value"].split(":", 1)) for r in rows]
     return spark.read.schema(schema_from_definition(definition)).option("sep", sep).option(
         "ignoreLeadingWhiteSpace", True).csv(paths)

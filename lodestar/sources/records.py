@@ -90,7 +90,7 @@ def read_self_describing_json(spark: SparkSession, paths: str | list[str]) -> Da
     """
     docs = spark.read.schema(_META_SCHEMA).option("multiLine", True).json(paths)
     names = [r["name"] for r in docs.select(F.explode("meta.view.columns").alias("c"))
-             .select("c.name").limit(10_000).collect()]
+             .select("c.name").collect()]
     seen, unique = set(), []
     for n in names:
         if n not in seen:
