@@ -1,7 +1,7 @@
 """Security product catalog: risk coverage by tier, recommendations and rule checks.
 
 Tiers are ordered Basic < Balanced < Advanced and a tier includes the products
-of the tiers below it.  The catalog and the risk table are small reference
+of the tiers below it.  The catalog and the risk table are small lookup
 tables; every step is still a DataFrame plan (joins on category, windows per
 tier), so the same code runs when they grow.
 """
@@ -136,7 +136,7 @@ def recommend_by_similarity(catalog: DataFrame, target_price: float = 100.0,
     wc, wm, ws = weights
     score = (wc * closer + wm * more + ws * less) / (wc + wm + ws)
     scored = catalog.crossJoin(F.broadcast(b)).select("product_name", "package", score.alias("score"))
-    # The catalog is a bounded reference table, so one ordered window over it is fine.
+    # The catalog is a bounded lookup table, so one ordered window over it is fine.
     rank = F.row_number().over(Window.orderBy(F.col("score").desc(), "product_name", "package"))
     return scored.withColumn("rank", rank.cast("int"))
 
