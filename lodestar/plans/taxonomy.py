@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.session import checkpoint_root
+
 
 def taxonomy_closure(edges: DataFrame, max_depth: int = 64, checkpoint_every: int = 8) -> DataFrame:
     """Every ``(concept, ancestor, depth)`` reachable over ``child -> parent`` edges.
@@ -15,6 +17,7 @@ def taxonomy_closure(edges: DataFrame, max_depth: int = 64, checkpoint_every: in
     ``max_depth``.  Lineage is cut with a reliable checkpoint every
     ``checkpoint_every`` rounds.  The shortest depth is kept per pair.
     """
+    checkpoint_root(edges.sparkSession)
     e = edges.select(F.col("child").alias("c"), F.col("parent").alias("p")).where(
         F.col("c").isNotNull() & F.col("p").isNotNull()).distinct()
     paths = e.select(F.col("c").alias("concept"), F.col("p").alias("ancestor"), F.lit(1).alias("depth"))

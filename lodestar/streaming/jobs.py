@@ -94,19 +94,28 @@ def language_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_watch_filings(spark: SparkSession, root: str, watchlist: DataFrame, out_dir: str,
-                      forms: tuple[str, ...] = WATCH_FORMS, max_files_per_trigger: int = 64) -> str:
+                      forms: tuple[str, ...] = WATCH_FORMS, max_files_per_trigger: int = 64,
+                      dedupe_horizon: str | None = None) -> str:
     """Append each new filing of a watched firm and form once, across restarts.
 
     The stream is joined to the static ``watchlist`` table (column ``cik``);
     de-duplication by accession number keeps its state in the checkpoint.
+    By default every accession number seen is remembered, so a repeat is never
+    emitted however late it comes; with ``dedupe_horizon`` (for example
+    ``"30 days"`` of acceptance time) the state is bounded and repeats are
+    caught within that horizon, while rows behind the watermark are dropped.
     """
     _use_rocksdb(spark)
     filings = stream_table(spark, root, "filings", max_files_per_trigger)
-    watched = (filings.withColumn("form_type", normalized_form())
-               .where(F.col("form_type").isin(*forms))
-               .join(F.broadcast(watchlist.select("cik").distinct()), "cik")
-               .dropDuplicates(["accession_number"])
-               .select("accession_number", "cik", "form_type", "file_date"))
+    candidates = (filings.withColumn("form_type", normalized_form())
+                  .where(F.col("form_type").isin(*forms))
+                  .join(F.broadcast(watchlist.select("cik").distinct()), "cik"))
+    if dedupe_horizon:
+        deduped = (candidates.withWatermark("acceptance_ts", dedupe_horizon)
+                   .dropDuplicatesWithinWatermark(["accession_number"]))
+    else:
+        deduped = candidates.dropDuplicates(["accession_number"])
+    watched = deduped.select("accession_number", "cik", "form_type", "file_date")
     q = (watched.writeStream.format("parquet").option("path", f"{out_dir}/alerts")
          .option("checkpointLocation", f"{out_dir}/_checkpoints/alerts").trigger(availableNow=True).start())
     q.awaitTermination()

@@ -74,3 +74,10 @@ def test_watch_emits_each_filing_once(spark, sf001, odd):
         raw = read_table(spark, root, "filings").withColumn("f", F.upper(F.trim("form_type")))
         expected = raw.where(F.col("f").isin("8-K", "10-Q", "10-K") & ((F.col("cik") == 999993) | (F.col("cik") < 1000010)))
         assert {r[0] for r in rows} == {r[0] for r in expected.select("accession_number").collect()}
+
+
+def test_watch_with_bounded_state(spark, sf001):
+    out = new_output_dir(spark, "watch-bounded")
+    path = jobs.run_watch_filings(spark, sf001, jobs.default_watchlist(spark, sf001), out, dedupe_horizon="3650 days")
+    rows = rows_of(spark.read.parquet(path))
+    assert rows and len(rows) == len({r[0] for r in rows})
