@@ -29,3 +29,15 @@ def calendar_parts(ts: Column) -> dict[str, Column]:
     return {"year": F.year(ts), "quarter": F.quarter(ts), "month": F.trunc(ts, "month"),
             "iso_week": F.weekofyear(ts), "weekday": F.weekday(ts),
             "day_name": F.date_format(ts, "EEEE"), "hour": F.hour(ts)}
+
+
+def instant_of_utc(ntz: Column) -> Column:
+    """UTC wall time (``timestamp_ntz``) to the same instant as ``timestamp``, independent of the session zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ntz))
+
+
+def utc_of_instant(ts: Column) -> Column:
+    """An instant (``timestamp``) to its UTC wall time (``timestamp_ntz``), independent of the session zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodestar.functions import text as tx
+from lodestar.functions.dates import instant_of_utc, utc_of_instant
 from lodestar.plans.filings import normalized_form
 from lodestar.session import new_output_dir
 from lodestar.sources import weblog as wl
@@ -53,11 +54,14 @@ def run_status_counts(spark: SparkSession, root: str, out_dir: str, max_files_pe
     """
     _use_rocksdb(spark)
     parsed = wl.parse_lines(stream_table(spark, root, "weblog", max_files_per_trigger))
-    good = parsed.where(F.col("reason").isNull())
+    # Event time as an instant (watermarks need ``timestamp``); epoch-aligned one-hour
+    # windows are UTC hours whatever the session zone.
+    good = parsed.where(F.col("reason").isNull()).withColumn("__event", instant_of_utc(F.col("ts")))
     if lateness:
-        good = good.withWatermark("ts", lateness)
-    counts = good.groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour"), "status").agg(
-        F.count(F.lit(1)).alias("requests"))
+        good = good.withWatermark("__event", lateness)
+    counts = (good.groupBy(F.window("__event", "1 hour").alias("__w"), "status")
+              .agg(F.count(F.lit(1)).alias("requests"))
+              .select(utc_of_instant(F.col("__w.start")).alias("hour"), "status", "requests"))
     q1 = (counts.writeStream.outputMode("update").foreachBatch(update_log(f"{out_dir}/counts"))
           .option("checkpointLocation", f"{out_dir}/_checkpoints/counts").trigger(availableNow=True).start())
     bad = parsed.where(F.col("reason").isNotNull()).select("source_file", "line", "reason", "ingest_ts")
@@ -111,7 +115,8 @@ def run_watch_filings(spark: SparkSession, root: str, watchlist: DataFrame, out_
                   .where(F.col("form_type").isin(*forms))
                   .join(F.broadcast(watchlist.select("cik").distinct()), "cik"))
     if dedupe_horizon:
-        deduped = (candidates.withWatermark("acceptance_ts", dedupe_horizon)
+        deduped = (candidates.withColumn("__event", instant_of_utc(F.col("acceptance_ts")))
+                   .withWatermark("__event", dedupe_horizon)
                    .dropDuplicatesWithinWatermark(["accession_number"]))
     else:
         deduped = candidates.dropDuplicates(["accession_number"])

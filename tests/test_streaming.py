@@ -81,3 +81,9 @@ def test_watch_with_bounded_state(spark, sf001):
     path = jobs.run_watch_filings(spark, sf001, jobs.default_watchlist(spark, sf001), out, dedupe_horizon="3650 days")
     rows = rows_of(spark.read.parquet(path))
     assert rows and len(rows) == len({r[0] for r in rows})
+
+
+def test_status_stream_with_watermark(spark, sf001):
+    out = new_output_dir(spark, "weblog-late")
+    jobs.run_status_counts(spark, sf001, out, lateness="12 days")
+    assert_matches_sql(jobs.status_counts_table(spark, out), HOURLY_SQL, sf001)
