@@ -33,3 +33,10 @@ def test_cooccurrence_and_sample(spark, sf001):
 def test_rolling_repair(spark, sf001):
     rows = fl.rolling_repair(spark, sf001).where(F.col("rolling_repair_time").isNotNull()).collect()
     assert rows and all(r["rolling_repair_time"] >= 0 for r in rows)
+
+
+def test_events_hourly_matches_sql(spark, sf001, odd):
+    from lodestar.plans import events as ev
+    from tests.oracle import assert_matches_sql
+    for root in (sf001, odd):
+        assert_matches_sql(ev.events_hourly(spark, root), ev.EVENTS_HOURLY_SQL, root)
