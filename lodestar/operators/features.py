@@ -40,10 +40,20 @@ def index_labels(df: DataFrame, col: str, order: str = "frequency", first_seen:
     if order == "alphabet":
         return StringIndexer(inputCol=col, outputCol=name, stringOrderType="alphabetAsc",
                              handleInvalid="keep").fit(df).transform(df)
+    from lodestar.operators.joins import time_units
+    from lodestar.operators.window import global_running_sum
+
     first = df.groupBy(col).agg(F.min(first_seen).alias("__first"))
-    # One row per distinct level: a bounded table for the ordering window.
-    codes = first.withColumn(name, (F.row_number().over(Window.orderBy("__first", col)) - 1).cast("double"))
-    return df.join(codes.drop("__first"), col, "left")
+    # Levels sharing a first-seen value are numbered among themselves; the offset is
+    # the number of levels seen earlier, from a bucketed running sum (no global window).
+    num, _ = time_units(first, "__first")
+    per = first.groupBy("__first").agg(F.count(F.lit(1)).alias("__k")).withColumn("__num", num.cast("double"))
+    offsets = global_running_sum(per, "__num", ["__k"]).select(
+        "__first", (F.col("cum___k") - F.col("__k")).alias("__offset"))
+    within = F.row_number().over(Window.partitionBy("__first").orderBy(col)) - 1
+    codes = (first.join(offsets, "__first").withColumn(name, (F.col("__offset") + within).cast("double"))
+             .select(col, name))
+    return df.join(codes, col, "left")
 
 
 def one_hot(df: DataFrame, col: str, levels: Sequence, drop_first: bool = False) -> DataFrame:

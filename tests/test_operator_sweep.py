@@ -320,3 +320,10 @@ def test_bucketed_lag_matches_plain_lag(spark):
     for r in got:
         actual.setdefault((r["k"], r["d"], r["v"]), []).append(r["prev"])
     assert {k: sorted(v, key=str) for k, v in actual.items()} == {k: sorted(v, key=str) for k, v in expected.items()}
+
+
+def test_index_labels_by_first_appearance(spark):
+    rows = [("b", 3), ("a", 5), ("c", 3), ("b", 9), ("d", 1), ("a", 2)]
+    df = spark.createDataFrame(rows, "label string, t int")
+    got = {r["label"]: int(r["label_index"]) for r in fe.index_labels(df, "label", "first", first_seen="t").collect()}
+    assert got == {"d": 0, "a": 1, "b": 2, "c": 3}
