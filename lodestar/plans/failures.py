@@ -44,6 +44,14 @@ SELECT system, count(*) AS failures, avg(repair_time) AS mean_repair,
 FROM d, span GROUP BY system
 """
 
+# DuckDB: centred five-failure moving average of repair time per system.
+ROLLING_REPAIR_SQL = VALID_FAILURES_SQL + """
+, d AS (SELECT DISTINCT system, item, failed_on, repair_time FROM valid)
+SELECT system, item, failed_on, repair_time,
+       CASE WHEN count(*) OVER w = 5 THEN avg(repair_time) OVER w END AS rolling_repair_time
+FROM d WINDOW w AS (PARTITION BY system ORDER BY failed_on, item, repair_time ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)
+"""
+
 TYPED_COLUMNS = ["system", "item", "failed_on", "repair_time"]
 
 

@@ -35,6 +35,12 @@ WITH matched AS (
 )
 """
 
+# DuckDB: every parsed request row, repeats kept.
+ACCESS_LOG_INGEST_SQL = PARSED_REQUESTS_SQL + """
+SELECT host, ident, "user", ts, method, path, protocol, status, size, referrer, agent, source_file, ingest_ts
+FROM requests WHERE ts IS NOT NULL
+"""
+
 # Requests per status code and their share of all parsed requests.
 STATUS_COUNTS_SQL = PARSED_REQUESTS_SQL + """
 SELECT status, count(*) AS requests, count(*) / sum(count(*)) OVER () AS share

@@ -162,6 +162,12 @@ HOURLY_STATUS_SQL = _sql_parts()[0] + """
 SELECT date_trunc('hour', ts) AS hour, status, count(*) AS requests FROM requests WHERE ts IS NOT NULL GROUP BY ALL
 """
 
+# DuckDB: the alerts of the default watchlist when repeated accessions are exact copies.
+WATCH_FILINGS_SQL = """
+SELECT DISTINCT accession_number, cik, upper(trim(form_type)) AS form_type, file_date FROM filings
+WHERE upper(trim(form_type)) IN ('8-K', '10-Q', '10-K') AND (cik = 999993 OR cik < 1000010)
+"""
+
 # DuckDB: the batch answer the document stream must converge to.
 LANGUAGE_TOKENS_SQL = _sql_parts()[1] + """
 SELECT lang, source, count(*) AS documents, CAST(sum(len(toks)) AS BIGINT) AS tokens FROM dt GROUP BY ALL

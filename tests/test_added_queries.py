@@ -40,3 +40,14 @@ def test_events_hourly_matches_sql(spark, sf001, odd):
     from tests.oracle import assert_matches_sql
     for root in (sf001, odd):
         assert_matches_sql(ev.events_hourly(spark, root), ev.EVENTS_HOURLY_SQL, root)
+
+
+def test_added_queries_match_sql(spark, sf001):
+    from lodestar.plans import web_traffic as wt
+    from lodestar.streaming import jobs
+    from tests.oracle import assert_matches_sql
+    assert_matches_sql(wt.access_log_ingest(spark, sf001), wt.ACCESS_LOG_INGEST_SQL, sf001)
+    assert_matches_sql(jobs.watch_new_filings(spark, sf001), jobs.WATCH_FILINGS_SQL, sf001)
+    assert_matches_sql(ta.token_cooccurrence(spark, sf001), ta.TOKEN_COOCCURRENCE_SQL, sf001)
+    assert_matches_sql(ta.language_sample(spark, sf001), ta.LANGUAGE_SAMPLE_SQL, sf001)
+    assert_matches_sql(fl.rolling_repair(spark, sf001), fl.ROLLING_REPAIR_SQL, sf001)
