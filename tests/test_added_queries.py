@@ -51,3 +51,9 @@ def test_added_queries_match_sql(spark, sf001):
     assert_matches_sql(ta.token_cooccurrence(spark, sf001), ta.TOKEN_COOCCURRENCE_SQL, sf001)
     assert_matches_sql(ta.language_sample(spark, sf001), ta.LANGUAGE_SAMPLE_SQL, sf001)
     assert_matches_sql(fl.rolling_repair(spark, sf001), fl.ROLLING_REPAIR_SQL, sf001)
+
+
+def test_box_matches_sql(spark, sf001, odd):
+    from tests.oracle import assert_matches_sql
+    for root in (sf001, odd):
+        assert_matches_sql(tr.trip_distance_box(spark, root), tr.TRIP_DISTANCE_BOX_SQL, root)
