@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from lodestar.session import checkpoint_root
 
 
-def taxonomy_closure(edges: DataFrame, max_depth: int = 64, checkpoint_every: int = 8) -> DataFrame:
+def taxonomy_closure(edges: DataFrame, max_depth: int = 64, checkpoint_every: int = 1) -> DataFrame:
     """Every ``(concept, ancestor, depth)`` reachable over ``child -> parent`` edges.
 
     Semi-naive iteration: each round joins only the paths found in the last
     round to the edges, so work follows the number of new paths.  The loop
-    stops when a round finds nothing (one small count per round), or at
-    ``max_depth``.  Lineage is cut with a reliable checkpoint every
-    ``checkpoint_every`` rounds.  The shortest depth is kept per pair.
+    stops when a round finds nothing, or at ``max_depth``.  Each round's new
+    paths are written as a reliable checkpoint (every ``checkpoint_every``
+    rounds), so the emptiness test, the next round and later readers reuse
+    them instead of recomputing every earlier round, and a lost executor
+    costs one round.  The shortest depth is kept per pair.
     """
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col("child").alias("c"), F.col("parent").alias("p")).where(
         F.col("c").isNotNull() & F.col("p").isNotNull()).distinct()
+    e = e.checkpoint()
     paths = e.select(F.col("c").alias("concept"), F.col("p").alias("ancestor"), F.lit(1).alias("depth"))
     frontier = paths
     for depth in range(2, max_depth + 1):
