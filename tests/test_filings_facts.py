@@ -62,3 +62,15 @@ def test_item_lists_are_trimmed(spark):
     from pyspark.sql import functions as F
     df = spark.createDataFrame([("7.01, 2.02",), (" 2.02 ",), ("9.01",), (None,)], "items string")
     assert [r[0] for r in df.select(fi.has_item("2.02")).collect()] == [True, True, False, False]
+
+
+def test_asof_results_do_not_depend_on_partitioning(spark, sf001):
+    from lodestar.plans import trades as td
+    from tests.oracle import rows_of
+    a = sorted(rows_of(td.trades_asof_quotes(spark, sf001)), key=str)
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = sorted(rows_of(td.trades_asof_quotes(spark, sf001)), key=str)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert a == b

@@ -327,3 +327,30 @@ def test_index_labels_by_first_appearance(spark):
     df = spark.createDataFrame(rows, "label string, t int")
     got = {r["label"]: int(r["label_index"]) for r in fe.index_labels(df, "label", "first", first_seen="t").collect()}
     assert got == {"d": 0, "a": 1, "b": 2, "c": 3}
+
+
+def test_replay_with_a_hot_account_over_many_blocks(spark):
+    from lodestar.operators.state_machine import ACCOUNT_MACHINE, replay
+    rng = np.random.default_rng(11)
+    kinds = ["open", "deposit", "withdraw", "hold", "release", "close", "reopen", "bogus"]
+    # Made-up events: account 1 holds most of them, spread over many sequence blocks.
+    rows = [(1 if rng.random() < 0.7 else int(rng.integers(2, 6)), int(s), kinds[int(rng.integers(0, 8))],
+             float(rng.integers(1, 50))) for s in rng.permutation(3000)]
+    df = spark.createDataFrame(rows, "account long, seq long, event string, amount double")
+    final, rejects = replay(df, ACCOUNT_MACHINE, key="account", seq="seq", event="event", amount="amount",
+                            block_width=64)
+    expected = {}
+    for acct in {r[0] for r in rows}:
+        state, bal, bad, n = "none", 0.0, 0, 0
+        for _, s, ev, amt in sorted((r for r in rows if r[0] == acct), key=lambda r: (r[1], r[2], r[3])):
+            n += 1
+            nxt = ACCOUNT_MACHINE.transitions.get(state, {}).get(ev)
+            if nxt is None:
+                bad += 1
+                continue
+            bal += ACCOUNT_MACHINE.effects.get(ev, 0.0) * amt
+            state = nxt
+        expected[acct] = (state, round(bal, 6), n, bad)
+    got = {r["key"]: (r["state"], round(r["balance"], 6), r["events"], r["invalid"]) for r in final.collect()}
+    assert got == expected
+    assert rejects.count() == sum(v[3] for v in expected.values())
