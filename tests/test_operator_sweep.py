@@ -354,3 +354,13 @@ def test_replay_with_a_hot_account_over_many_blocks(spark):
     got = {r["key"]: (r["state"], round(r["balance"], 6), r["events"], r["invalid"]) for r in final.collect()}
     assert got == expected
     assert rejects.count() == sum(v[3] for v in expected.values())
+
+
+def test_spread_only_widens_small_scans(spark):
+    from lodestar.session import spread
+    wide = spark.range(0, 1000, numPartitions=32)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    widened = spread(narrow)
+    assert widened.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert widened.count() == 1000
