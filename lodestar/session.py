@@ -8,8 +8,10 @@ gets a fresh private folder, which keeps tests self-contained.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +40,25 @@ def build_session(master: str = "local[*]", app: str = "lodestar",
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Give this package to the session's Python workers, once per application.
+
+    Workers started elsewhere, on other machines or from another folder, could not import it.
+    """
+    sc = spark.sparkContext
+    if any(path.endswith("lodestar.zip") for path in sc.listFiles):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="lodestar-")), "lodestar.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    archive.write(path, os.path.relpath(path, os.path.dirname(package)))
+    sc.addPyFile(target)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 

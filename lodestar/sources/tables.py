@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lodestar.session import ship_package
+
 _S, _L, _I, _D = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
 _TS, _DT = T.TimestampNTZType(), T.DateType()
 
@@ -95,4 +97,5 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed Parquet table with its declared schema."""
+    ship_package(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
