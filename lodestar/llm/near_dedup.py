@@ -118,12 +118,14 @@ def estimated_similarity(left: Column, right: Column) -> Column:
     return (1 - differing / MINIMA - chance) / (1 - chance)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Full shingle sets of the documents whose doc_id is among ``wanted``."""
+    return (docs.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+            .mapInArrow(_sets, "doc_id long, shingles array<long>"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets reach the threshold."""
-    pairs = pairs.checkpoint()
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = (docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-            .mapInArrow(_sets, "doc_id long, shingles array<long>").checkpoint())
     one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
@@ -146,6 +148,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     F.min_by("doc_id", F.xxhash64("doc_id")).alias("other"))
                .where("first <> last"))
     shared = banded.join(leaders, "band").checkpoint()
+    sets = shingle_sets(docs, shared).checkpoint()
     near = F.col("estimate") >= CANDIDATE_ESTIMATE
 
     def estimated(pairs: DataFrame) -> DataFrame:
@@ -157,7 +160,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     stars = (shared.select("doc_id", F.explode(F.array("first", "last", "other")).alias("leader"))
              .where("doc_id <> leader")
              .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct())
-    links = _confirmed(estimated(stars), docs).checkpoint()
+    links = _confirmed(estimated(stars), sets).checkpoint()
     found = connected_components(links)
 
     members = (shared.select("band", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -175,7 +178,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                        & (estimated_similarity(F.col("x_planes"), F.col("y_planes")) >= CANDIDATE_ESTIMATE))
     rest = (across.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
             .join(stars, ["a", "b"], "left_anti"))
-    more = _confirmed(rest, docs)
+    more = _confirmed(rest, sets)
     found = connected_components(links.union(more))
 
     labelled = (classes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
