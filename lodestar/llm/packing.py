@@ -30,7 +30,7 @@ from lodestar.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 TOKENIZER = "byte_bpe_50k.json"
-PIECES_JOINED = 1_000
+WORDS_JOINED = 1_000
 #: Documents tokenized at a time.
 ENCODED_TOGETHER = 500
 PACKED_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
@@ -41,43 +41,41 @@ _BEFORE_WORD = re.compile(r" (?=\S)")
 
 
 class Tokenizer:
-    """A byte-level tokenizer file, with a cache of the ids of the pieces between spaces."""
+    """A byte-level tokenizer file, with a cache of the ids of what stands between spaces."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer as Definition
         self.tokenizer = Definition.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.pieces = PieceCache(self._encode)
-
-    def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of new pieces: those that begin with a space in one go, the few others alone."""
-        found: list = [None] * len(pieces)
-        for i, piece in enumerate(pieces):
-            if not piece.startswith(" "):
-                found[i] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, np.int32)
-        joined = [i for i in range(len(pieces)) if found[i] is None]
-        for first in range(0, len(joined), PIECES_JOINED):
-            some = joined[first:first + PIECES_JOINED]
-            encoded = self.tokenizer.encode("".join([pieces[i] for i in some]), add_special_tokens=False)
-            stops = np.cumsum([len(pieces[i]) for i in some])
-            ends = [end for _, end in encoded.offsets]
-            cuts = np.searchsorted(ends, stops, "right")
-            for i, ids in zip(some, np.split(np.array(encoded.ids, np.int32), cuts[:-1])):
-                found[i] = ids
-        return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # one character for each byte
+        self.words = PieceCache(self._encode_words)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of new words, each with the space before it, and how many each has."""
+        ids, lengths = [], []
+        for first in range(0, len(words), WORDS_JOINED):
+            some = words[first:first + WORDS_JOINED]
+            found = np.array(self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False).ids, np.int64)
+            stops = np.cumsum([len(word.encode()) + 1 for word in some])
+            cuts = np.searchsorted(np.cumsum(self.token_bytes[found]), stops) + 1
+            ids.append(found)
+            lengths.append(np.diff(cuts, prepend=0))
+        return np.concatenate(ids), np.concatenate(lengths)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces.restart()
-        numbers, rows = [], []
-        for text in texts:
-            first, *rest = _BEFORE_WORD.split(text)
-            numbers.append(self.pieces[first])
-            numbers.extend(map(self.pieces.__getitem__, [" " + piece for piece in rest]))
-            rows.append(len(numbers))
-        ids, lengths = self.pieces.gather(np.array(numbers, np.int64))
-        return np.split(ids, np.cumsum(lengths)[np.array(rows, np.int64) - 1])[:-1]
+        if len(self.words) > CACHED_PIECES:
+            self.words.restart()
+        parts = [_BEFORE_WORD.split(text) for text in texts]
+        heads = self.tokenizer.encode_batch([words.pop(0) for words in parts], add_special_tokens=False)
+        rows = np.cumsum([0, *map(len, parts)])
+        numbers = np.fromiter(map(self.words.__getitem__, chain.from_iterable(parts)), np.int64, rows[-1])
+        ids, lengths = self.words.gather(numbers)
+        cuts = np.concatenate([[0], np.cumsum(lengths)])[rows].tolist()
+        return [np.concatenate([np.array(head.ids, np.int32), ids[start:end]])
+                for head, start, end in zip(heads, cuts, cuts[1:])]
 
 
 class SequencePacker:
