@@ -8,9 +8,10 @@ Only the low four bits of each minimum are kept, packed as bit planes, so the si
 a pair is estimated by counting equal groups of bits, corrected for chance agreement, and
 only pairs with a fair estimate have their full sets compared.
 
-Equal sets are merged first.  Within a band's bucket the members are compared with three
-leaders rather than with each other; only buckets that still hold several components then
-compare members across components, so no link is lost and no bucket emits all its pairs.
+Equal sets are merged first.  Within a band's bucket the members are compared with its most
+central one rather than with each other.  In buckets that still hold several components, members
+outside the largest are compared across components, unless too few of their shingles occur
+elsewhere for any link.  So no link is lost, and no bucket emits all its pairs.
 """
 
 from __future__ import annotations
@@ -133,6 +134,20 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(100 * shared >= THRESHOLD_PERCENT * union).select("a", "b")
 
 
+def _with_enough_company(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The doc_id of members that may have a link: enough of their shingles occur in another member.
+
+    A copy with many edits of its own is settled here, without comparing it with the whole group.
+    """
+    shingles = sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select(
+        "doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    outside = members.where("component <> main").select("doc_id").distinct()
+    return (shingles.join(outside, "doc_id", "left_semi").join(common, "shingle").groupBy("doc_id", "n")
+            .agg(F.count(F.lit(1)).alias("found")).where(100 * F.col("found") >= THRESHOLD_PERCENT * F.col("n"))
+            .select("doc_id"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (its smallest linked doc_id), kept."""
     checkpoint_root(docs.sparkSession)
@@ -143,11 +158,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                .select(*same, "first.*").checkpoint())
     planes = classes.select("doc_id", "planes")
     banded = classes.select("doc_id", F.explode("bands").alias("band"))
-    leaders = (banded.groupBy("band")
-               .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-                    F.min_by("doc_id", F.xxhash64("doc_id")).alias("other"))
-               .where("first <> last"))
-    shared = banded.join(leaders, "band").checkpoint()
+    buckets = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = banded.join(buckets, "band").checkpoint()
+    # The leader of a bucket is its most central member: the one with the most company in all its bands.
+    company = shared.groupBy("doc_id").agg(F.sum("n").alias("company"))
+    leaders = shared.join(company, "doc_id").groupBy("band").agg(
+        F.max_by("doc_id", F.struct("company", -F.col("doc_id"))).alias("leader"))
     sets = shingle_sets(docs, shared).checkpoint()
     near = F.col("estimate") >= CANDIDATE_ESTIMATE
 
@@ -157,8 +173,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 .withColumn("estimate", estimated_similarity(F.col("left"), F.col("right")))
                 .where(near).select("a", "b"))
 
-    stars = (shared.select("doc_id", F.explode(F.array("first", "last", "other")).alias("leader"))
-             .where("doc_id <> leader")
+    stars = (shared.join(leaders, "band").where("doc_id <> leader")
              .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct())
     links = _confirmed(estimated(stars), sets).checkpoint()
     found = connected_components(links)
@@ -169,7 +184,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     main = (sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
                                       F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts"))
     open_members = (members.join(main, "band").join(planes, "doc_id").checkpoint())
-    left = open_members.where("component <> main").select(
+    hopeful = _with_enough_company(open_members, sets)
+    left = open_members.where("component <> main").join(hopeful, "doc_id", "left_semi").select(
         "band", F.col("doc_id").alias("x"), F.col("component").alias("x_part"), F.col("planes").alias("x_planes"))
     right = open_members.select("band", F.col("doc_id").alias("y"), F.col("component").alias("y_part"), "main",
                                 F.col("planes").alias("y_planes"))
