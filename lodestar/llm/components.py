@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     about log(size) steps for long chains too, and each step ends in a checkpoint.
     """
     checkpoint_root(edges.sparkSession)
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
     seen = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
