@@ -174,9 +174,11 @@ class PieceCache(dict):
             self.ends.frombytes((len(self.ids) + np.cumsum(lengths, dtype=np.int64)).tobytes())
             self.ids.frombytes(ids.astype(np.int32).tobytes())
             self.pending = []
-        ends = np.array(self.ends)
-        lengths = np.diff(ends)[numbers]
-        return ragged(np.array(self.ids), ends[numbers], lengths), lengths
+        ends = np.frombuffer(self.ends, np.int64)
+        lengths = ends[numbers + 1] - ends[numbers]
+        if not lengths.any():
+            return np.zeros(0, np.int32), lengths
+        return ragged(np.frombuffer(self.ids, np.int32), ends[numbers], lengths), lengths
 
     def restart(self) -> None:
         self.clear()

@@ -24,12 +24,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.byte_bpe import CACHED_PIECES, PieceCache
+from lodestar.llm.byte_bpe import PieceCache
 from lodestar.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 TOKENIZER = "byte_bpe_50k.json"
+#: Distinct words a worker remembers before it starts afresh.
+CACHED_WORDS = 1_500_000
 WORDS_JOINED = 1_000
 #: Documents tokenized at a time.
 ENCODED_TOGETHER = 500
@@ -66,7 +68,7 @@ class Tokenizer:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        if len(self.words) > CACHED_PIECES:
+        if len(self.words) > CACHED_WORDS:
             self.words.restart()
         parts = [_BEFORE_WORD.split(text) for text in texts]
         heads = self.tokenizer.encode_batch([words.pop(0) for words in parts], add_special_tokens=False)
