@@ -114,7 +114,7 @@ def _listed(spans: Column) -> Column:
 def personal_data_job(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = find_personal_data(read_table(spark, tables, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}")
               for kind in BASE_KINDS]
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"),
