@@ -24,7 +24,7 @@ def string_op(col: Column, op: str, *args) -> Column:
 
 def split_columns(col: Column, sep: str, names: Sequence[str]) -> list[Column]:
     """Split a compound value such as ``CA-SF`` into named parts (missing parts are null)."""
-    return [F.split_part(col, F.lit(sep), F.lit(i + 1)).alias(n) for i, n in enumerate(names)]
+    return [F.get(F.split(col, rf"\Q{sep}\E"), F.lit(i)).alias(n) for i, n in enumerate(names)]
 
 
 def regex_extract(col: Column, pattern: str, group: int = 0, all_matches: bool = False) -> Column:
@@ -50,7 +50,7 @@ def regex_classify(col: Column, cases: Sequence[tuple[str, str]], default: str |
     """Label of the first pattern that matches the whole value."""
     expr = None
     for pattern, label in cases:
-        cond = col.rlike(f"^(?:{pattern})$")
+        cond = col.rlike(rf"^(?:{pattern})\z")
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
 

@@ -125,7 +125,8 @@ def histogram(df: DataFrame, col: str, bins: int = 30, by: Sequence[str] = (), l
 
     Per group and bin: ``lo``, ``hi``, count, density and cumulative share,
     empty bins included, plus ``modal`` marking the fullest bin.  With ``log``
-    the bins are equal-width in log10 of positive values.
+    the bins are equal-width in log10 of positive values.  A constant column
+    fills the first bin, and its density is null.
     """
     from pyspark.sql import Window
 
@@ -136,7 +137,7 @@ def histogram(df: DataFrame, col: str, bins: int = 30, by: Sequence[str] = (), l
                                     F.count(F.lit(1)).alias("__n"))
     width = (F.col("__hi") - F.col("__lo")) / bins
     joined = data.join(stats, keys) if keys else data.crossJoin(F.broadcast(stats))
-    idx = F.least(F.coalesce(F.floor((F.col("__x") - F.col("__lo")) / width), F.lit(0)).cast("int"), F.lit(bins - 1))
+    idx = F.least(F.coalesce(F.floor(F.try_divide(F.col("__x") - F.col("__lo"), width)), F.lit(0)).cast("int"), F.lit(bins - 1))
     counts = joined.groupBy(*keys, idx.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     grid = stats.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     cells = grid.join(counts, [*keys, "bin"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
@@ -145,7 +146,7 @@ def histogram(df: DataFrame, col: str, bins: int = 30, by: Sequence[str] = (), l
     hi = F.col("__lo") + (F.col("bin") + 1) * width
     out = cells.select(
         *keys, "bin", (F.pow(10.0, lo) if log else lo).alias("lo"), (F.pow(10.0, hi) if log else hi).alias("hi"),
-        F.col("n").cast("bigint").alias("count"), (F.col("n") / (F.col("__n") * width)).alias("density"),
+        F.col("n").cast("bigint").alias("count"), F.try_divide("n", F.col("__n") * width).alias("density"),
         (F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)) / F.col("__n")).alias("cumulative_share"),
         (F.col("n") == F.max("n").over(Window.partitionBy(*keys))).alias("modal"))
     return out

@@ -148,7 +148,7 @@ def bin_values(df: DataFrame, col: str, edges_or_n: Sequence[float] | int, right
         stats = df.agg(F.min(x).alias("__lo"), F.max(x).alias("__hi"))
         width = (F.col("__hi") - F.col("__lo")) / n
         lo = F.col("__lo") - (F.col("__hi") - F.col("__lo")) * 0.001 if right else F.col("__lo")
-        idx = F.ceil((x - F.col("__lo")) / width) - 1 if right else F.floor((x - F.col("__lo")) / width)
+        idx = F.ceil(F.try_divide(x - F.col("__lo"), width)) - 1 if right else F.floor(F.try_divide(x - F.col("__lo"), width))
         idx = F.least(F.greatest(idx, F.lit(0)), F.lit(n - 1))
         out = df.crossJoin(F.broadcast(stats)).withColumn(name, F.when(x.isNotNull() & (x >= lo), idx.cast("int")))
         out = out.drop("__lo", "__hi")

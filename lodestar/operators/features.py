@@ -23,11 +23,14 @@ def impute(train: DataFrame, apply_to: DataFrame, cols: Sequence[str], strategy:
 
 
 def standardize(df: DataFrame, cols: Sequence[str], center: bool = True, ddof: int = 1) -> DataFrame:
-    """Scale to unit variance (sample with ``ddof=1``, population with 0), optionally centring."""
+    """Scale to unit variance (sample with ``ddof=1``, population with 0), optionally centring.
+
+    A column without spread is only centred.
+    """
     sd = F.stddev_samp if ddof == 1 else F.stddev_pop
     m = df.agg(*[F.avg(c).alias(f"__m_{c}") for c in cols], *[sd(c).alias(f"__s_{c}") for c in cols])
     out = df.crossJoin(F.broadcast(m))
-    exprs = {c: ((F.col(c) - F.col(f"__m_{c}")) if center else F.col(c)) / F.col(f"__s_{c}") for c in cols}
+    exprs = {c: ((F.col(c) - F.col(f"__m_{c}")) if center else F.col(c)) / F.coalesce(F.nullif(F.col(f"__s_{c}"), F.lit(0.0)), F.lit(1.0)) for c in cols}
     return out.withColumns(exprs).drop(*[f"__m_{c}" for c in cols], *[f"__s_{c}" for c in cols])
 
 
@@ -84,7 +87,7 @@ def chi2_scores(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
     n_all = per_class.agg(F.sum("__n").alias("__rows"))
     j = long.join(totals, "feature").crossJoin(F.broadcast(n_all))
     expected = F.col("__t") * F.col("__n") / F.col("__rows")
-    return j.groupBy("feature").agg(F.sum(F.pow(F.col("observed") - expected, 2) / expected).alias("chi2"))
+    return j.groupBy("feature").agg(F.sum(F.coalesce(F.try_divide(F.pow(F.col("observed") - expected, 2), expected), F.lit(0.0))).alias("chi2"))
 
 
 def select_k_best(df: DataFrame, cols: Sequence[str], label: str, k: int, score: str = "chi2") -> list[str]:
@@ -126,7 +129,7 @@ def normalize_channels(df: DataFrame, col: str, channels: int, mean: Sequence[fl
                .withColumn("ch", (F.col("i") / (size // channels)).cast("int")))
         moments = per.groupBy("ch").agg(F.avg("x").alias("m"), F.stddev_pop("x").alias("s")).orderBy("ch").collect()
         mean, std = [r["m"] for r in moments], [r["s"] for r in moments]
-    m, s = F.array(*[F.lit(float(v)) for v in mean]), F.array(*[F.lit(float(v)) for v in std])
+    m, s = F.array(*[F.lit(float(v)) for v in mean]), F.array(*[F.lit(float(v) or 1.0) for v in std])
     per_channel = F.size(col) / channels
     return df.withColumn(col, F.transform(col, lambda x, i: (x - m[(i / per_channel).cast("int")])
                                           / s[(i / per_channel).cast("int")]))

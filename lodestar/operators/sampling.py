@@ -54,12 +54,16 @@ def sample_rows(df: DataFrame, key: str, fraction: float | None = None, n: int |
         return df.orderBy(hash_order_key(seed, F.col(key)), key).limit(n)
     if not replace:
         return df.where(u < fraction)
-    lam = fraction if fraction is not None else 1.0
-    return _poisson_copies(df, u, lam)
+    if n is not None:
+        # Slightly more draws than asked for, then exactly n of them by hash.
+        drawn = _poisson_copies(df, u, (n + 8 * math.sqrt(n) + 20) / max(df.count(), 1))
+        return drawn.orderBy(F.xxhash64(F.lit(seed), key, "copy"), key, "copy").limit(n)
+    return _poisson_copies(df, u, fraction if fraction is not None else 1.0)
 
 
-def _poisson_copies(df: DataFrame, u: Column, lam: float, max_k: int = 20) -> DataFrame:
-    # Inverse CDF of Poisson(lam) evaluated at u, capped at max_k copies.
+def _poisson_copies(df: DataFrame, u: Column, lam: float) -> DataFrame:
+    # Inverse CDF of Poisson(lam) evaluated at u, as far as double precision tells it from 1.
+    max_k = int(lam + 12 * math.sqrt(lam) + 20)
     cdf, p, edges = 0.0, math.exp(-lam), []
     for k in range(max_k):
         cdf += p

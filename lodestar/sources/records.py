@@ -17,11 +17,11 @@ from pyspark.sql import types as T
 
 def slice_fields(line: Column, layout: Sequence[tuple[str, int]], start: int = 1,
                  types: dict[str, str] | None = None) -> list[Column]:
-    """Columns for consecutive fixed-width fields, trimmed, names lower-cased, cast with ``try_cast``."""
+    """Columns for consecutive fixed-width fields, trimmed, blank ones null, names lower-cased, cast with ``try_cast``."""
     types = types or {}
     cols, pos = [], start
     for name, width in layout:
-        raw = F.trim(F.substring(line, pos, width))
+        raw = F.nullif(F.trim(F.substring(line, pos, width)), F.lit(""))
         value = raw.try_cast(types[name]) if name in types and types[name] != "string" else raw
         cols.append(value.alias(name.lower()))
         pos += width
