@@ -15,31 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _betacf(a: float, b: float, x: float, iters: int = 300, eps: float = 1e-15) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, iters + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
+def _beta_fraction(a: float, b: float, x: float, terms: int) -> float:
+    """1 / (1 + d1 / (1 + d2 / (1 + ...))), evaluated from the last of ``terms`` terms upwards."""
+    value = 1.0
+    for n in range(terms, 0, -1):
+        half = n // 2
+        top = -(a + half) * (a + b + half) if n % 2 else half * (b - half)
+        value = 1.0 + top * x / ((a + n - 1) * (a + n)) / value
+    return 1.0 / value
+
+
+def _converged_fraction(a: float, b: float, x: float) -> float:
+    """The fraction with twice as many terms each time, until the value stands."""
+    terms, last = 32, _beta_fraction(a, b, x, 16)
+    while abs((value := _beta_fraction(a, b, x, terms)) - last) > 1e-14 * abs(value) and terms < 1 << 20:
+        terms, last = 2 * terms, value
+    return value
 
 
 def regularized_beta(a: float, b: float, x: float) -> float:
@@ -48,12 +39,11 @@ def regularized_beta(a: float, b: float, x: float) -> float:
         return 0.0
     if x >= 1.0:
         return 1.0
-    ln_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+    # The fraction converges fast below the mean of the distribution; above it, use the mirrored one.
+    if x > (a + 1.0) / (a + b + 2.0):
+        return 1.0 - regularized_beta(b, a, 1.0 - x)
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    return math.exp(a * math.log(x) + b * math.log1p(-x) - log_beta) / a * _converged_fraction(a, b, x)
 
 
 def f_upper_tail(f: float, d1: float, d2: float) -> float:

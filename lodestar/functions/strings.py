@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def string_op(col: Column, op: str, *args) -> Column:
@@ -131,45 +129,3 @@ def parse_quantity(col: Column, kind: str) -> Column:
 def xml_select(col: Column, xpath: str, as_list: bool = True) -> Column:
     """Nodes by path, child value or attribute (``xpath``); the text of all matches or of the first."""
     return F.xpath(col, F.lit(xpath)) if as_list else F.xpath_string(col, F.lit(xpath))
-
-
-def xml_repair(attribute_fixes: dict[str, dict[str, str]] | None = None,
-               moves: dict[str, str] | None = None):
-    """A pandas UDF that corrects attribute values and moves elements under the right parent.
-
-    ``attribute_fixes``: ``{"tag@attr": {"wrong": "right"}}``; ``moves``: ``{"child_tag": "parent_tag"}``
-    moves every ``child_tag`` element under the first ``parent_tag`` element.
-    """
-    import xml.etree.ElementTree as ET
-
-    fixes = attribute_fixes or {}
-    moves = moves or {}
-
-    def repair(text: str | None) -> str | None:
-        if text is None:
-            return None
-        try:
-            root = ET.fromstring(text)
-        except ET.ParseError:
-            return None
-        for key, mapping in fixes.items():
-            tag, attr = key.split("@")
-            for el in root.iter(tag):
-                if el.get(attr) in mapping:
-                    el.set(attr, mapping[el.get(attr)])
-        for child_tag, parent_tag in moves.items():
-            parent = next(iter(root.iter(parent_tag)), None)
-            if parent is None:
-                continue
-            for holder in list(root.iter()):
-                for el in list(holder):
-                    if el.tag == child_tag and holder is not parent:
-                        holder.remove(el)
-                        parent.append(el)
-        return ET.tostring(root, encoding="unicode")
-
-    @F.pandas_udf(T.StringType())
-    def run(s: pd.Series) -> pd.Series:
-        return s.map(repair)
-
-    return run

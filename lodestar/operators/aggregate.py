@@ -83,18 +83,25 @@ def with_margins(df: DataFrame, keys: Sequence[str], metrics: dict[str, Sequence
 
 
 def box_summary(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
-    """Quartiles, 1.5 IQR whiskers (most extreme values inside the fences), mean and outlier count."""
-    keys = list(by)
-    q = df.groupBy(*keys).agg(F.percentile(F.col(col), [0.25, 0.5, 0.75]).alias("__q"), F.avg(col).alias("mean"))
+    """Quartiles, 1.5 IQR whiskers (most extreme values inside the fences), mean and outlier count.
+
+    Rows are first counted by distinct value, so a group with most of the rows weighs no more in
+    the join with its quartiles than it has different values.
+    """
+    keys, x, n = list(by), F.col(col), F.col("__n")
+    counted = df.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("__n"))
+    q = counted.where(x.isNotNull()).groupBy(*keys).agg(
+        F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), n).alias("__q"),
+        (F.sum(x * n) / F.sum(n)).alias("mean"))
     q = q.select(*keys, F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
                  F.col("__q")[2].alias("q3"), "mean")
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
-    joined = df.join(q, keys) if keys else df.crossJoin(F.broadcast(q))
-    inside = (F.col(col) >= lo) & (F.col(col) <= hi)
+    joined = counted.join(q, keys) if keys else counted.crossJoin(F.broadcast(q))
+    inside = (x >= lo) & (x <= hi)
     return joined.groupBy(*keys, "q1", "median", "q3", "mean").agg(
-        F.min(F.when(inside, F.col(col))).alias("whisker_low"), F.max(F.when(inside, F.col(col))).alias("whisker_high"),
-        F.count_if(~inside).alias("outliers"))
+        F.min(F.when(inside, x)).alias("whisker_low"), F.max(F.when(inside, x)).alias("whisker_high"),
+        F.sum(F.when(~inside, n).otherwise(0)).alias("outliers"))
 
 
 def resample(df: DataFrame, ts: str, every: str, by: Sequence[str], metrics: dict[str, Sequence[str]],

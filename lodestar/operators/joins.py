@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MICROS_PER_DAY = 86_400_000_000
+#: A little under the mean radius, so that cells of the radius join are never narrower than its distance.
+EARTH_KM = 6_360.0
 
 
 def time_units(df: DataFrame, col: str) -> tuple[Column, int]:
@@ -51,7 +53,7 @@ def asof_join(left: DataFrame, right: DataFrame, *, by: Sequence[str], left_time
     right_cols = list(right_cols) if right_cols is not None else [c for c in right.columns if c not in by]
     lt, day = time_units(left, left_time)
     rt, _ = time_units(right, right_time)
-    width = bucket_width or (day if day > 1 else 366)
+    width = bucket_width or (day if day > 1 else 7)
     sign = 1 if direction == "backward" else -1
 
     def keys_present(df: DataFrame) -> Column:
@@ -101,7 +103,7 @@ def asof_join(left: DataFrame, right: DataFrame, *, by: Sequence[str], left_time
                        .groupBy(*by, "__b")
                        .agg(F.max(F.struct(F.col("__o").alias("o"), F.col("__r").alias("r"))).alias("__last"))
                        .withColumn("__kind", F.lit(1)))
-    markers = (left_rows.select(*by, "__b").distinct()
+    markers = (matchable.select(*by, F.floor(F.col("__t") * sign / F.lit(width)).alias("__b")).distinct()
                .withColumn("__last", F.lit(None).cast(last_per_bucket.schema["__last"].dataType))
                .withColumn("__kind", F.lit(0)))
     earlier = Window.partitionBy(*by).orderBy("__b", "__kind").rowsBetween(Window.unboundedPreceding, -1)
@@ -185,29 +187,25 @@ def join_radius(points: DataFrame, sites: DataFrame, km: float, *, lat: str = "l
                 site_lat: str = "site_lat", site_lon: str = "site_lon") -> DataFrame:
     """Point-site pairs strictly within ``km`` great-circle distance, without a cross join.
 
-    Both sides get grid cells of at least ``km`` on a side; a site is copied to
-    its cell and the eight neighbours, so the join is an equi-join on the cell
-    and the exact distance is the residual filter.
+    Places are put on the sphere in three dimensions and into cubes ``km`` wide, so cells do not
+    narrow near the poles or end at the date line.  A site is copied to its cube and the 26 around
+    it; the join is an equi-join on the cube and the exact distance is the residual filter.
     """
     from lodestar.functions.geo import haversine_km
 
-    deg = km / 111.0  # a degree of latitude is about 111 km
-    # Longitude cells shrink with latitude; sizing them at 80 degrees keeps them wide enough below it.
-    lon_deg = deg / 0.17
-
-    def cell(la: Column, lo: Column):
-        return F.floor(la / deg).cast("long"), F.floor(lo / lon_deg).cast("long")
-
-    pc = cell(F.col(lat), F.col(lon))
-    p = points.withColumns({"__cy": pc[0], "__cx": pc[1]})
-    sc = cell(F.col(site_lat), F.col(site_lon))
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-    s = (sites.withColumns({"__sy": sc[0], "__sx": sc[1]}).withColumn("__o", F.explode(offsets))
-         .withColumns({"__cy": F.col("__sy") + F.col("__o.dy"), "__cx": F.col("__sx") + F.col("__o.dx")})
-         .drop("__sy", "__sx", "__o"))
-    pairs = p.join(s, ["__cy", "__cx"])
-    return pairs.where(haversine_km(F.col(lat), F.col(lon), F.col(site_lat), F.col(site_lon)) < km) \
-        .drop("__cy", "__cx")
+    def cube(la: Column, lo: Column) -> list[Column]:
+        phi, theta = F.radians(la), F.radians(lo)
+        axes = [F.cos(phi) * F.cos(theta), F.cos(phi) * F.sin(theta), F.sin(phi)]
+        return [F.floor(axis * (EARTH_KM / km)) for axis in axes]
+
+    around = F.sequence(F.lit(-1), F.lit(1))
+    copies = sites
+    for axis, cell in zip(("__x", "__y", "__z"), cube(F.col(site_lat), F.col(site_lon))):
+        copies = copies.withColumn("__step", F.explode(around)).withColumn(axis, cell + F.col("__step")).drop("__step")
+    placed = points.withColumns(dict(zip(("__x", "__y", "__z"), cube(F.col(lat), F.col(lon)))))
+    return (placed.join(copies, ["__x", "__y", "__z"])
+            .where(haversine_km(F.col(lat), F.col(lon), F.col(site_lat), F.col(site_lon)) < km)
+            .drop("__x", "__y", "__z"))
 
 
 def join_fuzzy(left: DataFrame, right: DataFrame, left_col: str, right_col: str, k: int = 1,

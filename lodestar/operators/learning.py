@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        MultilayerPerceptronClassifier, NaiveBayes, OneVsRest,
                                        RandomForestClassifier)
@@ -105,11 +105,12 @@ def apply_decision_rules(df: DataFrame, score: str, threshold: float, force: Col
 
 
 def regression_report(df: DataFrame, label: str, prediction: str) -> DataFrame:
-    """MSE, RMSE and R squared in one aggregation, plus residuals on every row (``residual``)."""
+    """MSE, RMSE and R squared in one aggregation."""
     resid = F.col(label) - F.col(prediction)
     m = df.agg(F.avg(resid * resid).alias("mse"), F.var_pop(label).alias("__v"))
-    return m.select("mse", F.sqrt("mse").alias("rmse"), (1 - F.col("mse") / F.col("__v")).alias("r2"))
+    return m.select("mse", F.sqrt("mse").alias("rmse"), (1 - F.try_divide(F.col("mse"), F.col("__v"))).alias("r2"))
 
 
-def make_pipeline(stages: Sequence) -> Pipeline:
-    return Pipeline(stages=list(stages))
+def with_residuals(df: DataFrame, label: str, prediction: str, name: str = "residual") -> DataFrame:
+    """Every row with what the prediction leaves of its label."""
+    return df.withColumn(name, F.col(label) - F.col(prediction))

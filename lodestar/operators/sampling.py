@@ -61,16 +61,19 @@ def sample_rows(df: DataFrame, key: str, fraction: float | None = None, n: int |
     return _poisson_copies(df, u, fraction if fraction is not None else 1.0)
 
 
-def _poisson_copies(df: DataFrame, u: Column, lam: float) -> DataFrame:
-    # Inverse CDF of Poisson(lam) evaluated at u, as far as double precision tells it from 1.
+def _poisson_draw(u: Column, lam: float) -> Column:
+    """Inverse CDF of Poisson(lam) evaluated at u, as far as double precision tells it from 1."""
     max_k = int(lam + 12 * math.sqrt(lam) + 20)
     cdf, p, edges = 0.0, math.exp(-lam), []
     for k in range(max_k):
         cdf += p
         edges.append(cdf)
         p *= lam / (k + 1)
-    k = F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda e: e <= u))
-    return df.withColumn("__k", k).where(F.col("__k") > 0).withColumn(
+    return F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda e: e <= u))
+
+
+def _poisson_copies(df: DataFrame, u: Column, lam: float) -> DataFrame:
+    return df.withColumn("__k", _poisson_draw(u, lam)).where(F.col("__k") > 0).withColumn(
         "copy", F.explode(F.sequence(F.lit(1), F.col("__k")))).drop("__k")
 
 
@@ -130,10 +133,4 @@ def bootstrap(df: DataFrame, key: str, replicates: int, fraction: float = 1.0, s
     """Poisson bootstrap: a ``weight`` per row and replicate; weight 0 rows are out of bag."""
     reps = df.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
     u = uniform(seed, F.col(key), F.col("replicate"))
-    cdf, p, edges = 0.0, math.exp(-fraction), []
-    for k in range(20):
-        cdf += p
-        edges.append(cdf)
-        p *= fraction / (k + 1)
-    weight = F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda e: e <= u))
-    return reps.withColumn("weight", weight).withColumn("out_of_bag", F.col("weight") == 0)
+    return reps.withColumn("weight", _poisson_draw(u, fraction)).withColumn("out_of_bag", F.col("weight") == 0)

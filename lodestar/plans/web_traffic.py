@@ -98,12 +98,12 @@ def daily_traffic(requests: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_hosts(requests: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_hosts(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct hosts per UTC day.
 
-    ``rsd=0.005`` keeps the 5% per-day error budget at about ten standard
-    errors (the worst of 731 days measured 1.8%), for a fixed 64K registers
-    (about 48 KB) of state per day, independent of the traffic volume.
+    ``rsd=0.01`` keeps a 5% per-day error budget at five standard errors, for
+    a fixed 16K registers (about 12 KB) of state per day, independent of the
+    traffic volume.
     """
     return requests.groupBy(F.to_date("ts").alias("day")).agg(
         F.approx_count_distinct("host", rsd=rsd).cast("bigint").alias("approx_hosts"))

@@ -5,9 +5,10 @@ A line parses when it is, separated by single spaces: host, ident, user,
 three-digit status, a size of digits or ``-``, a quoted referrer and a quoted
 agent, and nothing else.  Request times are converted to UTC wall-clock time.
 
-The whole parse is one regular-expression rewrite per line (the captured
-fields are joined by a control character and split once), so it stays inside
-whole-stage code generation; no Python runs per row.
+The pattern is matched once per line: the captured fields are joined by a
+control character and split into an array, which a generator then hands on as
+a column.  The optimizer does not copy the expression behind a generator into
+each field that reads it.  No Python runs per row.
 """
 
 from __future__ import annotations
@@ -49,22 +50,24 @@ def parse_lines(weblog: DataFrame, line_col: str = "line") -> DataFrame:
     ``empty``, ``header``, ``malformed`` or ``bad time``.
     """
     line = F.col(line_col)
-    matched = line.rlike(LINE_PATTERN)
+    matched = F.col("__parts").isNotNull()
     template = _SEP.join(f"${i}" for i in range(1, len(_FIELDS) + 1))
-    parts = F.split(F.regexp_replace(line, LINE_PATTERN, template), _SEP)
-    fields = {name: F.when(matched, parts.getItem(i)) for i, name in enumerate(_FIELDS)}
+    # A matching line always changes, as its brackets and quotes go.
+    parts = F.transform(F.array(F.regexp_replace(line, LINE_PATTERN, template)),
+                        lambda rewritten: F.when(rewritten != line, F.split(rewritten, _SEP)))
+    fields = {name: F.col("__parts").getItem(i) for i, name in enumerate(_FIELDS)}
     ts = utc_from_offset_text(fields["wall"], fields["offset"])
     size = F.when(fields["size"] != "-", fields["size"].try_cast("bigint"))
     reason = (F.when(F.trim(F.coalesce(line, F.lit(""))) == "", F.lit("empty"))
               .when(line.startswith("\ufeff") | line.startswith("#"), F.lit("header"))
               .when(~matched, F.lit("malformed"))
               .when(ts.isNull(), F.lit("bad time")))
-    return weblog.withColumns({
+    return weblog.select("*", F.explode_outer(parts).alias("__parts")).withColumns({
         "host": fields["host"], "ident": fields["ident"], "user": fields["user"], "ts": ts,
         "method": fields["method"], "path": fields["path"], "protocol": fields["protocol"],
         "status": fields["status"].cast("int"), "size": size,
         "referrer": fields["referrer"], "agent": fields["agent"], "reason": reason,
-    })
+    }).drop("__parts")
 
 
 def parsed_requests(weblog: DataFrame) -> DataFrame:

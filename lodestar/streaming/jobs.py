@@ -113,7 +113,7 @@ def run_watch_filings(spark: SparkSession, root: str, watchlist: DataFrame, out_
     filings = stream_table(spark, root, "filings", max_files_per_trigger)
     candidates = (filings.withColumn("form_type", normalized_form())
                   .where(F.col("form_type").isin(*forms))
-                  .join(F.broadcast(watchlist.select("cik").distinct()), "cik"))
+                  .join(watchlist.select("cik").distinct(), "cik"))
     if dedupe_horizon:
         deduped = (candidates.withColumn("__event", instant_of_utc(F.col("acceptance_ts")))
                    .withWatermark("__event", dedupe_horizon)

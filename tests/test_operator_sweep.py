@@ -74,8 +74,6 @@ def test_xml_functions(spark):
           '<movie title="B"><year>2001</year></movie></films>'
     df = spark.createDataFrame([(doc,)], "x string")
     assert df.select(fs.xml_select(F.col("x"), "//movie/@title")).first()[0] == ["A", "B"]
-    fixed = df.select(fs.xml_repair({"genre@category": {"Action": "action"}}, {"movie": "genre"})(F.col("x"))).first()[0]
-    assert 'category="action"' in fixed and fixed.count("<movie") == 2 and fixed.index("B") < fixed.index("</genre>")
 
 
 def test_vectors(spark):
