@@ -9,9 +9,10 @@ a pair is estimated by counting equal groups of bits, corrected for chance agree
 only pairs with a fair estimate have their full sets compared.
 
 Equal sets are merged first.  Within a band's bucket the members are compared with its most
-central one rather than with each other.  In buckets that still hold several components, members
-outside the largest are compared across components, unless too few of their shingles occur
-elsewhere for any link.  So no link is lost, and no bucket emits all its pairs.
+central one, its leader, rather than with each other.  In buckets that still hold several components,
+members outside the largest are compared across components.  Bits for the shingles that each shares
+with the leader bound what two members can have in common, so only pairs within reach of the threshold
+leave the bucket.  So no link is lost, and no bucket emits all its pairs.
 """
 
 from __future__ import annotations
@@ -134,18 +135,49 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(100 * shared >= THRESHOLD_PERCENT * union).select("a", "b")
 
 
-def _with_enough_company(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """The doc_id of members that may have a link: enough of their shingles occur in another member.
+def _lone_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """doc_id and ``lone``, how many of its shingles no other member has; members without any are left out."""
+    shingles = sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select(
+        "doc_id", F.explode("shingles").alias("shingle"))
+    return (shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"), F.min("doc_id").alias("doc_id"))
+            .where("holders = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("lone")))
+
 
-    A copy with many edits of its own is settled here, without comparing it with the whole group.
+def _held_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        own, leading = batch["shingles"], batch["leading"]
+        own_values, own_rows = own.values.to_numpy(), own.offsets.to_numpy()
+        values, rows = leading.values.to_numpy(), leading.offsets.to_numpy()
+        words = np.cumsum([0, *-(-np.diff(rows) // 64)])
+        bits, counts = np.zeros(words[-1] * 8, np.uint8), np.zeros(len(batch), np.int64)
+        for i in range(len(batch)):
+            found = np.isin(values[rows[i]:rows[i + 1]], own_values[own_rows[i]:own_rows[i + 1]], assume_unique=True)
+            packed = np.packbits(found)
+            bits[words[i] * 8:words[i] * 8 + len(packed)] = packed
+            counts[i] = found.sum()
+        yield pa.record_batch({
+            "doc_id": batch["doc_id"], "leader": batch["leader"], "n_held": pa.array(counts),
+            "held": pa.ListArray.from_arrays(words.astype(np.int32), pa.array(bits.view(np.int64)))})
+
+
+def _held_of_leader(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each (doc_id, leader): which of the leader's shingles the document has, as bits, and how many."""
+    return (members.select("doc_id", "leader").distinct().join(sets, "doc_id")
+            .join(sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("leading")), "leader")
+            .select("doc_id", "leader", "shingles", "leading")
+            .mapInArrow(_held_bits, "doc_id long, leader long, n_held long, held array<long>"))
+
+
+def _may_be_linked() -> Column:
+    """Whether members x and y of a bucket can reach the threshold, by the most shingles they can share.
+
+    What they share of their leader's shingles is counted exactly; of the others, at most all that
+    the poorer one has in common with anybody.
     """
-    shingles = sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select(
-        "doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    outside = members.where("component <> main").select("doc_id").distinct()
-    return (shingles.join(outside, "doc_id", "left_semi").join(common, "shingle").groupBy("doc_id", "n")
-            .agg(F.count(F.lit(1)).alias("found")).where(100 * F.col("found") >= THRESHOLD_PERCENT * F.col("n"))
-            .select("doc_id"))
+    of_leader = F.aggregate(F.zip_with("x_held", "y_held", lambda x, y: F.bit_count(x.bitwiseAND(y))), F.lit(0),
+                            lambda total, n: total + n)
+    shared = of_leader + F.least("x_others", "y_others")
+    return (100 + THRESHOLD_PERCENT) * shared >= THRESHOLD_PERCENT * (F.col("x_size") + F.col("y_size"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -163,7 +195,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # The leader of a bucket is its most central member: the one with the most company in all its bands.
     company = shared.groupBy("doc_id").agg(F.sum("n").alias("company"))
     leaders = shared.join(company, "doc_id").groupBy("band").agg(
-        F.max_by("doc_id", F.struct("company", -F.col("doc_id"))).alias("leader"))
+        F.max_by("doc_id", F.struct("company", -F.col("doc_id"))).alias("leader"), F.max("company").alias("company"))
     sets = shingle_sets(docs, shared).checkpoint()
     near = F.col("estimate") >= CANDIDATE_ESTIMATE
 
@@ -183,16 +215,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sizes = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
     main = (sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
                                       F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts"))
-    open_members = (members.join(main, "band").join(planes, "doc_id").checkpoint())
-    hopeful = _with_enough_company(open_members, sets)
-    left = open_members.where("component <> main").join(hopeful, "doc_id", "left_semi").select(
-        "band", F.col("doc_id").alias("x"), F.col("component").alias("x_part"), F.col("planes").alias("x_planes"))
-    right = open_members.select("band", F.col("doc_id").alias("y"), F.col("component").alias("y_part"), "main",
-                                F.col("planes").alias("y_planes"))
-    across = left.join(right, (left["band"] == right["band"]) & (F.col("x_part") != F.col("y_part"))
-                       & ((F.col("y_part") == F.col("main")) | (F.col("x") < F.col("y")))
-                       & (estimated_similarity(F.col("x_planes"), F.col("y_planes")) >= CANDIDATE_ESTIMATE))
-    rest = (across.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    # Buckets with the same main component share its most central leader, so a member has few to compare with.
+    hubs = main.join(leaders, "band").groupBy("main").agg(
+        F.max_by("leader", F.struct("company", -F.col("leader"))).alias("leader"))
+    open_members = (members.join(main.join(hubs, "main"), "band")
+                    .join(classes.select("doc_id", "n_shingles", "planes"), "doc_id").checkpoint())
+    common = F.col("n_shingles") - F.coalesce("lone", F.lit(0))
+    able = (open_members.join(_lone_shingles(open_members, sets), "doc_id", "left").withColumn("common", common)
+            .where(100 * F.col("common") >= THRESHOLD_PERCENT * F.col("n_shingles")).drop("lone"))
+    able = able.join(able.where("component <> main").select("band").distinct(), "band", "left_semi").checkpoint()
+    able = able.join(_held_of_leader(able, sets), ["doc_id", "leader"]).withColumn(
+        "others", F.greatest(F.col("common") - F.col("n_held"), F.lit(0)))
+
+    def side(name: str) -> DataFrame:
+        return able.select("band", "main", *(F.col(column).alias(f"{name}_{label}") for column, label in {
+            "doc_id": "id", "component": "part", "n_shingles": "size", "planes": "planes", "held": "held",
+            "others": "others"}.items()))
+
+    across = side("x").where("x_part <> main").join(side("y").drop("main"), "band").where(
+        (F.col("x_part") != F.col("y_part")) & ((F.col("y_part") == F.col("main")) | (F.col("x_id") < F.col("y_id")))
+        & (estimated_similarity(F.col("x_planes"), F.col("y_planes")) >= CANDIDATE_ESTIMATE) & _may_be_linked())
+    rest = (across.select(F.least("x_id", "y_id").alias("a"), F.greatest("x_id", "y_id").alias("b")).distinct()
             .join(stars, ["a", "b"], "left_anti"))
     more = _confirmed(rest, sets)
     found = connected_components(links.union(more))
