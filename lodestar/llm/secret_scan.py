@@ -1,6 +1,8 @@
 """Credentials left in documents: pattern candidates, then a random forest that drops false positives.
 
-A candidate is an unbroken run of at least 12 letters, digits and ``+ / _ -`` with a digit in it.
+Candidates are values of any length and characters that are assigned to a credential's name on the
+same line or stand as the password in a URL, keys in an issuer's format, and unbroken runs of at
+least 12 letters, digits and ``+ / _ -`` with a digit in them.
 The forest judges it by its length, the changes between kinds of character, how much of it common
 words cover, the path it stands in, and the words before and after.  It is trained on labelled
 findings.  Where nobody has labelled any, ``provisional_labels`` marks those that are certain: issuer
@@ -21,7 +23,6 @@ from pyspark.sql import functions as F
 from lodestar.session import checkpoint_root
 from lodestar.sources.tables import read_table
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}={0,2}"
 #: Characters of context kept on either side.
 CONTEXT = 60
 #: Labelled findings of each class that the forest learns from, at most.
@@ -36,9 +37,30 @@ CREDENTIAL_NAMES = r"(?i)(passw(or)?d|passwd|pwd|secret|token|api[_-]?key|access
 #: Names of values that look random but are public.
 PUBLIC_NAMES = r"(?i)(commit|sha-?\d*|md5|checksum|digest|uuid|guid|revision|build|version|order|isbn|serial)"
 #: Key formats of well-known issuers.
-ISSUER_FORMAT = r"^(AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})$"
+ISSUER_KEY = r"(AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})"
+ISSUER_FORMAT = f"^{ISSUER_KEY}$"
 UUID = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
 
+#: What stands between a credential's name and its value, without the value's opening quote.
+ASSIGNMENT = r"\\?[\"']?[ \t]{0,8}[=:]{1,2}>?[ \t]{0,8}"
+_ASSIGNED = CREDENTIAL_NAMES + ASSIGNMENT
+#: A value without quotes ends before a space, with its closing punctuation left out, or before the next field or tag.
+_VALUE_END = r"(?=[.,;:)\]}>\"'`]{0,3}(?:\s|$)|[,}]+[\"']|\\?[\"'][,}]|</)"
+#: The password of ``scheme://user:password@host``.
+URL_USER = r"://[^\s/:@]{0,100}:"
+CANDIDATE = "|".join([
+    # The first lookbehind is cheap and spares most places the search for a name.
+    r"(?<=[=:>][ \t]{0,8}\\?[\"']?)(?:"
+    + "|".join([rf"(?<={_ASSIGNED}{quote})(?!{quote})[^\r\n]+?(?<!\\)(?={quote})" for quote in "\"'"]
+               + [rf"(?<={_ASSIGNED}\\?[\"']?)(?![\s\"'\\])\S+?{_VALUE_END}"]) + ")",
+    rf"(?<=:)(?<={URL_USER})[^\s/\"<>]+(?=@)",
+    rf"(?<![A-Za-z0-9]){ISSUER_KEY}(?![A-Za-z0-9])",
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}={0,2}"])
+#: Assigned values that hold no credential: empty settings, references and masks.
+PLACEHOLDER = r"(?i)^(null|none|nil|undefined|true|false|yes|no|required|optional|[$%]?[{<(\[].*|\$\w+|[*.x_-]+)$"
+#: Secrets that are no ordinary words or numbers, and so are replaced wherever they stand in their document.
+DISTINCTIVE = r"^(?=.*[0-9])(.{12,}|(?=.*[A-Za-z]).{8,})$"
+
 FEATURES = ["n_length", "n_changes", "n_distinct", "n_digits", "n_upper", "n_covered", "n_path", "n_assigned",
             "n_credential", "n_public"]
 
@@ -49,9 +71,10 @@ def candidates(docs: DataFrame) -> DataFrame:
     found = docs.select("doc_id", text.alias("text")).where(F.col("text").rlike(CANDIDATE)).select(
         "doc_id", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("values"),
         F.split("text", CANDIDATE, -1).alias("between"))
+    # A credential's name may itself be the candidate before.
     spans = F.transform("values", lambda value, i: F.struct(
         value.alias("value"), F.length(F.get("between", i)).alias("gap"),
-        F.right(F.get("between", i), F.lit(CONTEXT)).alias("before"),
+        F.right(F.concat_ws("", F.get("values", i - 1), F.get("between", i)), F.lit(CONTEXT)).alias("before"),
         F.left(F.get("between", i + 1), F.lit(CONTEXT)).alias("after")))
     # Each start is the sum of all gaps and values before it, carried along in one pass.
     placed = F.aggregate(
@@ -93,13 +116,21 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     return findings.withColumns({name: number.cast("double") for name, number in numbers.items()})
 
 
+def is_plain() -> Column:
+    """Whether a value is a placeholder, the name before an assignment, or a word with its sentence going on."""
+    word = F.col("value").rlike(r"^[A-Za-z]?[a-z]*$") & F.col("before").rlike(r":\s+$")
+    name = F.col("value").rlike(CREDENTIAL_NAMES + "=$")
+    return F.col("value").rlike(PLACEHOLDER) | name | (word & F.col("after").rlike(r"^,? [a-z]+\b"))
+
+
 def provisional_labels() -> Column:
     """1 for certain credentials, 0 for certain public values, null where neither is certain."""
     value, before = F.col("value"), F.col("before")
     public = (value.rlike(UUID) | value.rlike(r"^[0-9-]+$") | value.rlike(r"/.*/")
               | before.rlike(r"\b" + PUBLIC_NAMES + r"\W*$"))
-    secret = value.rlike(ISSUER_FORMAT) | before.rlike(CREDENTIAL_NAMES + r"\s*[=:]\s*[\"']?$")
-    return F.when(secret, 1.0).when(public, 0.0)
+    named = before.rlike(CREDENTIAL_NAMES + r"\\?[\"']?\s*[=:]{1,2}>?\s*\\?[\"']?$") | before.rlike(URL_USER + "$")
+    secret = value.rlike(ISSUER_FORMAT) | (named & value.rlike(DISTINCTIVE))
+    return F.when(is_plain(), 0.0).when(secret, 1.0).when(public & ~named, 0.0)
 
 
 def judge_findings(findings: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -122,7 +153,7 @@ def judge_findings(findings: DataFrame, labelled: DataFrame) -> DataFrame:
     model = forest.fit(assemble.transform(with_features(chosen, dictionary)))
     judged = model.transform(assemble.transform(with_features(findings, dictionary)))
     score = vector_to_array("n_probability")[1]
-    return judged.select(*findings.columns, score.alias("score"), (score >= 0.5).alias("is_secret"))
+    return judged.select(*findings.columns, score.alias("score"), ((score >= 0.5) & ~is_plain()).alias("is_secret"))
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
@@ -133,10 +164,27 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 
 
 def redact_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Documents with every value judged a secret replaced by a marker; all rows and columns stay."""
+    """Documents with every value judged a secret replaced by a marker; all rows and columns stay.
+
+    Each is replaced where it was found, and distinctive ones also wherever else they stand in the document.
+    """
+    distinctive = F.col("value").rlike(DISTINCTIVE) | F.col("value").rlike(ISSUER_FORMAT)
     secrets = (findings.where("is_secret").groupBy(F.col("doc_id").alias("found_in"))
-               .agg(F.sort_array(F.collect_set(F.struct(-F.length("value"), "value"))).alias("found_values")))
-    cleaned = F.aggregate("found_values", F.col("text"), lambda text, s: F.replace(text, s["value"], F.lit(REDACTED)))
+               .agg(F.sort_array(F.collect_set(F.struct("start", F.length("value").alias("size")))).alias("found_at"),
+                    F.sort_array(F.collect_set(F.when(distinctive, F.struct(-F.length("value"), "value"))))
+                    .alias("found_values")))
+    text, zero = F.col("text"), F.lit(0).cast("long")
+    # Texts up to each secret, with the marker in its place; then what follows the last one.
+    spliced = F.aggregate(
+        "found_at", F.struct(zero.alias("at"), F.array().cast("array<string>").alias("parts")),
+        lambda state, s: F.struct(
+            (s["start"] + s["size"]).alias("at"),
+            F.array_append(state["parts"], F.concat(
+                F.substring(text, (state["at"] + 1).cast("int"), (s["start"] - state["at"]).cast("int")),
+                F.lit(REDACTED))).alias("parts")),
+        lambda state: F.concat(F.array_join(state["parts"], ""),
+                               F.substring(text, (state["at"] + 1).cast("int"), F.length(text))))
+    cleaned = F.aggregate("found_values", spliced, lambda text, s: F.replace(text, s["value"], F.lit(REDACTED)))
     return (docs.join(secrets, F.col("doc_id") == F.col("found_in"), "left")
             .withColumn("text", F.when(F.col("found_in").isNull(), F.col("text")).otherwise(cleaned))
             .select(*docs.columns))
