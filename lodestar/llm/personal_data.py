@@ -29,9 +29,20 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")
+_IBAN_START = re.compile(r"\b[A-Z]{2}[0-9]{2}(?=\x20?[A-Z0-9]{4})")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+(.-])\(?[0-9]{2,5}\)?[\x20/-][0-9]{3,4}[\x20-]?[0-9]{3,5}(?![0-9.-])")
 
+#: Characters of an IBAN, by length: the countries that use it.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+_IBAN_OF = {country: re.compile(rf"[A-Z0-9]{{4}}(?:\x20?[A-Z0-9]{{4}}){{{size // 4 - 1}}}"
+                                + (rf"\x20?[A-Z0-9]{{{size % 4}}}" if size % 4 else "") + r"\b")
+            for size, countries in IBAN_COUNTRIES.items() for country in countries.split()}
+
 #: Words whose presence makes a kind likelier, in the languages of the corpus.
 CONTEXT_WORDS = {
     "email": r"e-?mail|contact|kontakt|correo|courriel|write|reply",
@@ -70,6 +81,21 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             at = text.find("@", at + 1)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Spans that pass the checksum at their country's length; for other countries, up to the last group that does."""
+    done = 0
+    for found in _IBAN_START.finditer(text):
+        start, country = found.start(), found[0][:2]
+        if start < done or not (m := _IBAN_OF.get(country, _IBAN).match(text, start)):
+            continue
+        number = m[0]
+        while len(number) > 12 and country not in _IBAN_OF and not mod97(number.replace(" ", "")):
+            number = number.rpartition(" ")[0]
+        if len(number) >= 12 and mod97(number.replace(" ", "")):
+            done = start + len(number)
+            yield start, done
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -84,7 +110,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     if "+" in text:
         found += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
     taken = [(start, end) for _, start, end in found]
-    extra = [("iban", *m.span()) for m in _IBAN.finditer(text) if mod97(m[0].replace(" ", ""))]
+    extra = [("iban", *span) for span in _ibans(text)]
     extra += [("local_phone", *m.span()) for m in _LOCAL_PHONE.finditer(text)
               if _CONTEXT["phone"].search(text, max(0, m.start() - CONTEXT), m.start())
               and not any(start < m.end() and m.start() < end for start, end in taken)]
