@@ -28,8 +28,14 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without any language: null texts and texts without a letter."""
-    found = identify_language(docs, fit_language_model(docs))
+    """Drop documents without any language: null texts and texts without a letter.
+
+    Where no document is labelled, no language can be told, and all texts with a letter stay.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model)
     return _only(docs, found.where(F.col("lang_pred") != UNKNOWN))
 
 
