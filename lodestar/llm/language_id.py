@@ -4,8 +4,8 @@ A word known from training scores its log frequency in each language.  An unseen
 scored by its longest character n-grams that are known, from five characters down to one.
 A document takes the language of the best mean score over all its words.
 
-The model is learned from labelled texts: at most ``TRAINING_TEXTS`` texts of each language,
-chosen by a hash, and the ``VOCABULARY`` most frequent words of each, so it can be broadcast.
+The model is learned from labelled texts: about ``TRAINING_TEXTS`` different texts of each language
+at most, chosen by a hash, and the ``VOCABULARY`` most frequent words of each, so it can be broadcast.
 Text that is null or has no letter is ``und`` with score 0, as is every text when no labelled
 row exists.  Equal scores go to the language first in the alphabet.
 """
@@ -102,12 +102,14 @@ def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit_language_model(labelled: DataFrame, texts: int = TRAINING_TEXTS, vocabulary: int = VOCABULARY) -> LanguageModel:
     """Learn word and n-gram frequencies from ``text`` and non-null ``lang``."""
     labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
-    available = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    # Copies count once: a text that fills most of a language would else be all of its sample, or leave none.
+    place = F.xxhash64("text")
+    available = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count_distinct(place).alias("n")).collect()}
     languages = sorted(available)
     if not languages:
         return LanguageModel([], _score_table({}, []), {})
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, texts / available[lang]))])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = labelled.where(F.pmod(place, F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
     counted = chosen.mapInPandas(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(
         F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")

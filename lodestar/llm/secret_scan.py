@@ -25,11 +25,12 @@ from lodestar.sources.tables import read_table
 
 #: Characters of context kept on either side.
 CONTEXT = 60
-#: Labelled findings of each class that the forest learns from, at most.
+#: Different labelled findings of each class that the forest learns from, about, at most.
 TRAINING_FINDINGS = 20_000
 #: Common neighbouring words that count as the dictionary.
 DICTIONARY_WORDS = 300
 TREES, DEPTH, SEED = 20, 6, 17
+TRAINING_PARTS = 8
 REDACTED = "[secret]"
 
 #: Names that credentials are assigned to.
@@ -138,15 +139,20 @@ def judge_findings(findings: DataFrame, labelled: DataFrame) -> DataFrame:
 
     ``labelled`` holds findings with a ``label`` of 1 or 0.
     """
-    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect() if r["label"] is not None}
+    checkpoint_root(findings.sparkSession)
+    # Copies count once: a document copied often would else fill the sample of a class, or leave it empty.
+    different = labelled.groupBy("value", "before", "label").agg(F.min("after").alias("after")).checkpoint()
+    counts = {r["label"]: r["count"] for r in different.groupBy("label").count().collect() if r["label"] is not None}
     if len(counts) < 2:
         return findings.select("*", F.lit(None).cast("double").alias("score"),
                                F.coalesce(provisional_labels() == 1, F.lit(False)).alias("is_secret"))
-    dictionary = common_words(labelled)
+    dictionary = common_words(different)
     bucket = F.pmod(F.xxhash64("value", "before"), F.lit(1_000_000))
     share = F.when(F.col("label") == 1, min(1.0, TRAINING_FINDINGS / counts[1.0])).when(
         F.col("label") == 0, min(1.0, TRAINING_FINDINGS / counts[0.0]))
-    chosen = labelled.where(bucket < share * 1_000_000)
+    # The forest draws its samples by place, so the same findings must stand in the same order in every run.
+    chosen = (different.where(bucket < share * 1_000_000).repartition(TRAINING_PARTS, "value", "before")
+              .sortWithinPartitions("value", "before", "label"))
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="n_vector")
     forest = RandomForestClassifier(featuresCol="n_vector", labelCol="label", probabilityCol="n_probability",
                                     numTrees=TREES, maxDepth=DEPTH, seed=SEED)
