@@ -58,12 +58,12 @@ CANDIDATE = "|".join([
     rf"(?<![A-Za-z0-9]){ISSUER_KEY}(?![A-Za-z0-9])",
     r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}={0,2}"])
 #: Assigned values that hold no credential: empty settings, references and masks.
-PLACEHOLDER = r"(?i)^(null|none|nil|undefined|true|false|yes|no|required|optional|[$%]?[{<(\[].*|\$\w+|[*.x_-]+)$"
+PLACEHOLDER = r"^((?i:null|none|nil|undefined|true|false)|\$?\{+[\w. ]+\}+|<[A-Za-z_ -]+>|\$[A-Z_]{2,}|\*+)$"
 #: Secrets that are no ordinary words or numbers, and so are replaced wherever they stand in their document.
 DISTINCTIVE = r"^(?=.*[0-9])(.{12,}|(?=.*[A-Za-z]).{8,})$"
 
 FEATURES = ["n_length", "n_changes", "n_distinct", "n_digits", "n_upper", "n_covered", "n_path", "n_assigned",
-            "n_credential", "n_public"]
+            "n_credential", "n_public", "n_plain"]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -113,7 +113,8 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
         "n_covered": covered / size, "n_path": F.length(glued) - F.length(F.regexp_replace(glued, r"[/\\]", "")),
         "n_assigned": F.col("before").rlike(r"[=:]\s*[\"']?$"),
         "n_credential": F.col("before").rlike(CREDENTIAL_NAMES + r"\W*$"),
-        "n_public": F.concat_ws(" ", "before", "after").rlike(r"\b" + PUBLIC_NAMES + r"\b")}
+        "n_public": F.concat_ws(" ", "before", "after").rlike(r"\b" + PUBLIC_NAMES + r"\b"),
+        "n_plain": is_plain()}
     return findings.withColumns({name: number.cast("double") for name, number in numbers.items()})
 
 
@@ -159,7 +160,7 @@ def judge_findings(findings: DataFrame, labelled: DataFrame) -> DataFrame:
     model = forest.fit(assemble.transform(with_features(chosen, dictionary)))
     judged = model.transform(assemble.transform(with_features(findings, dictionary)))
     score = vector_to_array("n_probability")[1]
-    return judged.select(*findings.columns, score.alias("score"), ((score >= 0.5) & ~is_plain()).alias("is_secret"))
+    return judged.select(*findings.columns, score.alias("score"), (score >= 0.5).alias("is_secret"))
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
