@@ -40,9 +40,9 @@ ABSORBED_PERCENT = 80
 TOP = 2_000
 UNKNOWN = "und"
 #: Word occurrences in one shard's automaton.
-SHARD_WORDS = 3_000_000
+SHARD_WORDS = 1_000_000
 #: Characters of text that one range stands for.
-RANGE_CHARS = 16_000_000
+RANGE_CHARS = 8_000_000
 #: Sampled sequences per range from which its borders are chosen, and the text read for them.
 BORDER_SAMPLE = 20
 BORDER_CHARS = 200_000
@@ -185,15 +185,24 @@ class _Shard:
         self.piece: list[np.ndarray] = []
         self.size = self.pieces = 0
 
-    def add(self, batch: pa.RecordBatch) -> None:
-        names = [(name or UNKNOWN).encode() for name in batch.column("lang").to_pylist()]
-        codes = np.array([self.languages.setdefault(name, len(self.languages)) for name in names], np.int64)
-        for words, rows, piece in _text_words(batch.column("text")):
-            self.words.append(words)
-            self.language.append(codes[rows])
-            self.piece.append(piece + self.pieces)
-            self.pieces = int(self.piece[-1][-1]) + 1
-            self.size += len(words)
+    @classmethod
+    def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
+        """Shards of about ``SHARD_WORDS`` words from batches with text and lang."""
+        shard = cls()
+        for batch in batches:
+            names = [(name if name is not None else UNKNOWN).encode() for name in batch.column("lang").to_pylist()]
+            for words, rows, piece in _text_words(batch.column("text")):
+                codes = [shard.languages.setdefault(name, len(shard.languages)) for name in names[rows[0]:rows[-1] + 1]]
+                shard.words.append(words)
+                shard.language.append(np.array(codes)[rows - rows[0]])
+                shard.piece.append(piece + shard.pieces)
+                shard.pieces = int(shard.piece[-1][-1]) + 1
+                shard.size += len(words)
+                if shard.size >= SHARD_WORDS:
+                    yield shard
+                    shard = cls()
+        if shard.size:
+            yield shard
 
     def sequences(self) -> tuple[pa.Array, list[np.ndarray]]:
         """The distinct words, and from every word on its language and up to ``LONGEST`` words."""
@@ -222,15 +231,12 @@ def _range_borders(docs: DataFrame, ranges: int, chars: int) -> list[tuple[bytes
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chance = np.random.default_rng(1)
-        for batch in batches:
-            shard = _Shard()
-            shard.add(batch)
-            if shard.size:
-                words, columns = shard.sequences()
-                at = np.flatnonzero(chance.random(shard.size) < kept)
-                listed = [words.take(pa.array(np.where(c[at] > 0, c[at].astype(np.int64) - 1, 0), mask=c[at] == 0))
-                          for c in columns]
-                yield pa.record_batch([column.cast(pa.binary()) for column in listed], names)
+        for shard in _Shard.read(batches):
+            words, columns = shard.sequences()
+            at = np.flatnonzero(chance.random(shard.size) < kept)
+            listed = [words.take(pa.array(np.where(c[at] > 0, c[at].astype(np.int64) - 1, 0), mask=c[at] == 0))
+                      for c in columns]
+            yield pa.record_batch([column.cast(pa.binary()) for column in listed], names)
 
     names = [f"w{depth}" for depth in range(_DEPTHS)]
     some = docs.sample(min(1.0, ranges * BORDER_CHARS / max(1, chars)), seed=1)
@@ -250,26 +256,17 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     ranges = max(chars // RANGE_CHARS + 1, 4 * docs.sparkSession.sparkContext.defaultParallelism)
     borders = docs.sparkSession.sparkContext.broadcast(_range_borders(docs, ranges, chars))
 
-    def cut(shard: _Shard) -> Iterator[pa.RecordBatch]:
-        whole = shard.automaton()
-        columns, words = whole.sequences(), whole.words.to_pylist()
-        places = [0, *(whole.place(border, columns, words) for border in borders.value), len(whole.weights)]
-        for number, (low, high) in enumerate(zip(places, places[1:])):
-            if low < high:
-                raw = pickle.dumps(whole.part(columns, low, high))
-                yield pa.record_batch([pa.array([number], pa.int32()), pa.array([len(raw)], pa.int64()),
-                                       pa.array([pa.compress(raw, "zstd", asbytes=True)], pa.binary())],
-                                      ["part", "size", "automaton"])
-
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = _Shard()
-        for batch in batches:
-            shard.add(batch)
-            if shard.size >= SHARD_WORDS:
-                yield from cut(shard)
-                shard = _Shard()
-        if shard.size:
-            yield from cut(shard)
+        for shard in _Shard.read(batches):
+            whole = shard.automaton()
+            columns, words = whole.sequences(), whole.words.to_pylist()
+            places = [0, *(whole.place(border, columns, words) for border in borders.value), len(whole.weights)]
+            for number, (low, high) in enumerate(zip(places, places[1:])):
+                if low < high:
+                    raw = pickle.dumps(whole.part(columns, low, high))
+                    yield pa.record_batch([pa.array([number], pa.int32()), pa.array([len(raw)], pa.int64()),
+                                           pa.array([pa.compress(raw, "zstd", asbytes=True)], pa.binary())],
+                                          ["part", "size", "automaton"])
 
     def unite(rows: pd.DataFrame) -> pd.DataFrame:
         parts = [pickle.loads(pa.decompress(raw, size, "zstd", asbytes=True))
