@@ -42,7 +42,7 @@ UNKNOWN = "und"
 #: Word occurrences in one shard's automaton.
 SHARD_WORDS = 1_000_000
 #: Characters of text that one range stands for.
-RANGE_CHARS = 8_000_000
+RANGE_CHARS = 10_000_000
 #: Sampled sequences per range from which its borders are chosen, and the text read for them.
 BORDER_SAMPLE = 20
 BORDER_CHARS = 200_000
@@ -146,33 +146,36 @@ def _united(words: list[pa.Array], numbers: list[list[np.ndarray]], weights: lis
     """One automaton from several lists of sequences, each with its own word list."""
     encoded = pa.concat_arrays(words).dictionary_encode()
     order = pc.sort_indices(encoded.dictionary).to_numpy()
-    number = np.empty(len(order), np.uint32)
-    number[order] = np.arange(1, len(order) + 1)
-    renumbered = number[encoded.indices.to_numpy()]
-    columns, first = [[] for _ in range(_DEPTHS)], 0
-    for own, sequences in zip(words, numbers):
-        new = np.concatenate([np.zeros(1, np.uint32), renumbered[first:first + len(own)]])
-        first += len(own)
-        for column, sequence in zip(columns, sequences):
-            column.append(new[sequence])
-    columns, counts = [np.concatenate(column) for column in columns], np.concatenate(weights)
+    number = np.empty(len(order), np.uint64)
+    number[order] = np.arange(1, len(order) + 1, dtype=np.uint64)
     # As many depths as fit 64 bits form one sort key.
-    bits = len(order).bit_length()
-    keys = []
-    for depth, column in enumerate(columns):
-        if depth % (64 // bits) == 0:
-            keys.append(column.astype(np.uint64))
-        else:
-            keys[-1] = keys[-1] << np.uint64(bits) | column
+    bits = np.uint64(max(13, len(order).bit_length()))
+    depths = [range(d, min(d + 64 // int(bits), _DEPTHS)) for d in range(0, _DEPTHS, 64 // int(bits))]
+    keys, first = [np.zeros(sum(map(len, weights)), np.uint64) for _ in depths], 0
+    start = 0
+    for own, sequences, counted in zip(words, numbers, weights):
+        new = np.concatenate([np.zeros(1, np.uint64), number[encoded.indices[first:first + len(own)].to_numpy()]])
+        first += len(own)
+        for key, together in zip(keys, depths):
+            part = key[start:start + len(counted)]
+            for depth in together:
+                part <<= bits
+                part |= new[sequences[depth]]
+        start += len(counted)
     at = np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0])
     new = np.zeros(len(at), bool)
     new[:1] = True
-    for key in keys:
-        key = key[at]
+    for place, key in enumerate(keys):
+        keys[place] = key = key[at]
         new[1:] |= key[1:] != key[:-1]
     begins = np.flatnonzero(new)
-    return CountAutomaton.build(encoded.dictionary.take(pa.array(order)), [column[at[begins]] for column in columns],
-                                np.add.reduceat(counts[at], begins))
+    columns = []
+    for key, together in zip(keys, depths):
+        key = key[begins]
+        columns += [(key >> bits * np.uint64(together[-1] - depth) & (np.uint64(1) << bits) - np.uint64(1)).astype(np.uint32)
+                    for depth in together]
+    return CountAutomaton.build(encoded.dictionary.take(pa.array(order)), columns,
+                                np.add.reduceat(np.concatenate(weights)[at], begins))
 
 
 class _Shard:
@@ -201,12 +204,14 @@ class _Shard:
                 if shard.size >= SHARD_WORDS:
                     yield shard
                     shard = cls()
+                    pa.default_memory_pool().release_unused()
         if shard.size:
             yield shard
 
     def sequences(self) -> tuple[pa.Array, list[np.ndarray]]:
         """The distinct words, and from every word on its language and up to ``LONGEST`` words."""
         words = pa.concat_arrays([pa.array(list(self.languages), pa.large_binary()), *self.words]).dictionary_encode()
+        self.words.clear()
         numbers = words.indices.to_numpy().astype(np.uint32) + np.uint32(1)
         names, numbers = numbers[:len(self.languages)], numbers[len(self.languages):]
         piece = np.concatenate(self.piece)
@@ -272,7 +277,10 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
         parts = [pickle.loads(pa.decompress(raw, size, "zstd", asbytes=True))
                  for raw, size in zip(rows["automaton"], rows["size"])]
         whole = _united([p.words for p in parts], [p.sequences() for p in parts], [p.weights for p in parts])
-        return pd.concat([_frequent(whole, depth, least) for depth in range(_DEPTHS)])
+        found = pd.concat([_frequent(whole, depth, least) for depth in range(_DEPTHS)])
+        del parts, whole
+        pa.default_memory_pool().release_unused()
+        return found
 
     parts = docs.mapInArrow(build, "part int, size long, automaton binary")
     return (parts.groupBy("part").applyInPandas(unite, "lang string, size int, phrase string, f long")
