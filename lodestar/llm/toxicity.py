@@ -36,7 +36,7 @@ FEATURES = 20_000
 #: Score from which a text is called toxic.
 TOXIC_FROM = 0.3
 #: Characters handled at once; a longer text forms a block of its own.
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 200_000
 
 
 @dataclass
@@ -122,11 +122,13 @@ def _count_ngrams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def log_count_ratios(training: DataFrame) -> pd.DataFrame:
     """The ``FEATURES`` n-gram numbers that tell the classes apart best, with their log-count ratio."""
     counts = (training.mapInPandas(_count_ngrams, "bucket long, clean long, toxic long")
-              .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))).toPandas()
-    clean, toxic = counts["clean"] + 1.0, counts["toxic"] + 1.0
-    counts["ratio"] = np.log(toxic / toxic.sum()) - np.log(clean / clean.sum())
-    counts["certainty"] = counts["ratio"].abs() / np.sqrt(1 / toxic + 1 / clean)
-    return counts.sort_values(["certainty", "bucket"], ascending=[False, True]).head(FEATURES)
+              .groupBy("bucket").agg((F.sum("clean") + 1.0).alias("clean"), (F.sum("toxic") + 1.0).alias("toxic")).persist())
+    totals = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).first()
+    ratio = F.log(F.col("toxic") / totals["toxic"]) - F.log(F.col("clean") / totals["clean"])
+    certainty = F.abs(ratio) / F.sqrt(1 / F.col("toxic") + 1 / F.col("clean"))
+    best = counts.select("bucket", ratio.alias("ratio")).orderBy(certainty.desc(), "bucket").limit(FEATURES).toPandas()
+    counts.unpersist()
+    return best
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) -> ToxicityModel:
