@@ -58,7 +58,8 @@ ACCOUNT_MACHINE = Machine(
 _SUMMARY = "key long, block long, start string, end string, delta double, invalid long, n long"
 
 
-def _run(machine: Machine, state: str, events: list[str], amounts: list[float]):
+def run_events(machine: Machine, state: str, events: list[str], amounts: list[float]):
+    """End state, balance change, refused count, and (place, state) of each refused event."""
     delta, invalid, bad = 0.0, 0, []
     for i, (ev, amt) in enumerate(zip(events, amounts)):
         nxt = machine.transitions.get(state, {}).get(ev)
@@ -124,7 +125,7 @@ def replay(events: DataFrame, machine: Machine, *, key: str, seq: str, event: st
         evs, amts = [r[3] for r in rows], [r[4] for r in rows]
         out = []
         for st in states:
-            end, delta, invalid, _ = _run(machine, st, evs, amts)
+            end, delta, invalid, _ = run_events(machine, st, evs, amts)
             out.append((k[0], k[1], st, end, delta, invalid, len(evs)))
         return out
 
@@ -148,7 +149,7 @@ def replay(events: DataFrame, machine: Machine, *, key: str, seq: str, event: st
 
     def rejects(k, rows):
         start = rows[0][5]
-        _, _, _, bad = _run(machine, start, [r[3] for r in rows], [r[4] for r in rows])
+        _, _, _, bad = run_events(machine, start, [r[3] for r in rows], [r[4] for r in rows])
         return [(rows[i][0], rows[i][2], rows[i][3], st) for i, st in bad]
 
     starts = chained.select("key", "block", "start")

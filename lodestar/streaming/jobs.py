@@ -10,8 +10,6 @@ executor heap.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +33,7 @@ _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
+def use_rocksdb(spark: SparkSession) -> None:
     """Keep large stream state in RocksDB unless the session already chose a provider."""
     current = spark.conf.get(_PROVIDER, None)
     if current is None or current.endswith("HDFSBackedStateStoreProvider"):
@@ -52,7 +50,7 @@ def run_status_counts(spark: SparkSession, root: str, out_dir: str, max_files_pe
     from state; without it every row counts, however late, and the state
     holds one entry per hour and status.
     """
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     parsed = wl.parse_lines(stream_table(spark, root, "weblog", max_files_per_trigger))
     # Event time as an instant (watermarks need ``timestamp``); epoch-aligned one-hour
     # windows are UTC hours whatever the session zone.
@@ -78,7 +76,7 @@ def status_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_annotate_documents(spark: SparkSession, root: str, out_dir: str, max_files_per_trigger: int = 64) -> dict:
     """Tokenize streamed documents; write per-document token rows and counts per language and source."""
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     docs = stream_table(spark, root, "documents", max_files_per_trigger)
     annotated = docs.select("doc_id", "lang", "source", tx.tokens(F.col("text")).alias("tokens"))
     q1 = (annotated.withColumn("n_tokens", F.size("tokens")).writeStream.format("parquet")
@@ -109,7 +107,7 @@ def run_watch_filings(spark: SparkSession, root: str, watchlist: DataFrame, out_
     ``"30 days"`` of acceptance time) the state is bounded and repeats are
     caught within that horizon, while rows behind the watermark are dropped.
     """
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     filings = stream_table(spark, root, "filings", max_files_per_trigger)
     candidates = (filings.withColumn("form_type", normalized_form())
                   .where(F.col("form_type").isin(*forms))
@@ -172,24 +170,3 @@ WHERE upper(trim(form_type)) IN ('8-K', '10-Q', '10-K') AND (cik = 999993 OR cik
 LANGUAGE_TOKENS_SQL = _sql_parts()[1] + """
 SELECT lang, source, count(*) AS documents, CAST(sum(len(toks)) AS BIGINT) AS tokens FROM dt GROUP BY ALL
 """
-
-
-def run_replay_stream(spark: SparkSession, account_events: DataFrame, out_dir: str,
-                      machine=None) -> DataFrame:
-    """Collect a stream of ``account, seq, event, amount`` rows and replay them per account.
-
-    The stream is appended exactly once to a Parquet file sink (its commit log
-    and checkpoint make restarts safe).  The replay then orders every
-    account's events by ``seq``, so the result does not depend on arrival
-    order or on how the stream was cut into batches.  Invalid events are
-    written to ``out_dir/rejects``.
-    """
-    from lodestar.operators.state_machine import ACCOUNT_MACHINE
-    from lodestar.plans.accounts import replay_accounts
-
-    q = (account_events.writeStream.format("parquet").option("path", f"{out_dir}/events")
-         .option("checkpointLocation", f"{out_dir}/_checkpoints/events").trigger(availableNow=True).start())
-    q.awaitTermination()
-    collected = spark.read.parquet(f"{out_dir}/events")
-    reject_dir = f"{out_dir}/rejects-{uuid.uuid4().hex[:12]}"
-    return replay_accounts(collected, machine or ACCOUNT_MACHINE, reject_path=reject_dir)

@@ -74,14 +74,19 @@ def update_log(log_dir: str):
     return write
 
 
+def read_log(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFrame:
+    """Every row of the log with the ``batch_id`` that wrote it."""
+    logged = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    attempts = _finished_attempts(spark, log_dir)
+    if not attempts:
+        return spark.createDataFrame([], logged)
+    return spark.read.option("basePath", log_dir).schema(logged).parquet(*attempts)
+
+
 def read_latest(spark: SparkSession, log_dir: str, keys: list[str], schema: T.StructType,
                 mode: str = "update") -> DataFrame:
     """The table the log describes: newest row per key (update) or newest batch (complete)."""
-    attempts = _finished_attempts(spark, log_dir)
-    if not attempts:
-        return spark.createDataFrame([], schema)
-    rows = spark.read.option("basePath", log_dir).schema(
-        T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(*attempts)
+    rows = read_log(spark, log_dir, schema)
     if mode == "complete":
         last = rows.agg(F.max("batch_id")).first()[0]
         return rows.where(F.col("batch_id") == last).select(*schema.fieldNames())
