@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodestar.operators.closest import closest_names
+
 MICROS_PER_DAY = 86_400_000_000
 #: A little under the mean radius, so that cells of the radius join are never narrower than its distance.
 EARTH_KM = 6_360.0
@@ -208,25 +210,16 @@ def join_radius(points: DataFrame, sites: DataFrame, km: float, *, lat: str = "l
             .drop("__x", "__y", "__z"))
 
 
-def join_fuzzy(left: DataFrame, right: DataFrame, left_col: str, right_col: str, k: int = 1,
-               gram: int = 3, max_candidates_per_gram: int | None = None) -> DataFrame:
-    """Best ``k`` right names per left name by normalized Levenshtein similarity.
+def join_fuzzy(left: DataFrame, right: DataFrame, left_col: str, right_col: str, k: int = 1) -> DataFrame:
+    """Best ``k`` right names per left name by normalized Levenshtein similarity, whatever the case.
 
-    Candidates share at least one character ``gram`` (blocking by an equi-join
-    on grams); pairs are scored once.  Pairs sharing no gram are not compared,
-    which is the usual recall trade of blocking; test recall on your data.
+    Every right name counts: none is skipped for lack of a common part.
     """
-    def grams(df: DataFrame, col: str, idcol: str) -> DataFrame:
-        norm = F.lower(F.regexp_replace(F.col(col), r"\s+", " "))
-        g = F.transform(F.sequence(F.lit(1), F.greatest(F.length(norm) - gram + 1, F.lit(1))),
-                        lambda i: F.substring(norm, i, gram))
-        return df.select(F.col(col).alias(idcol), F.explode(F.array_distinct(g)).alias("__g")).distinct()
-
-    lg, rg = grams(left, left_col, "__l"), grams(right, right_col, "__r")
-    cand = lg.join(rg, "__g").select("__l", "__r").distinct()
-    nl, nr = F.lower(F.col("__l")), F.lower(F.col("__r"))
-    longest = F.greatest(F.length(nl), F.length(nr))
-    scored = cand.withColumn("score", F.when(longest == 0, 1.0).otherwise(1 - F.levenshtein(nl, nr) / longest))
+    names = [df.select(F.col(col).alias(own), F.lower(col).alias("name")).where("name is not null").distinct()
+             for df, col, own in ((left, left_col, "__l"), (right, right_col, "__r"))]
+    best = closest_names(names[0], names[1], k).drop("rank")
+    spelled = (best.join(names[0], "name").drop("name")
+               .join(names[1].withColumnRenamed("name", "match"), "match"))
     top = Window.partitionBy("__l").orderBy(F.col("score").desc(), "__r")
-    return (scored.withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= k)
+    return (spelled.withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= k)
             .select(F.col("__l").alias(left_col), F.col("__r").alias(f"match_{right_col}"), "score", "rank"))

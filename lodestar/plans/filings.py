@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.operators.closest import closest_names
 from lodestar.operators.joins import asof_join
 from lodestar.session import new_output_dir
 from lodestar.sources.tables import SCHEMAS, read_table
@@ -81,6 +82,21 @@ FROM latest GROUP BY 1, 2
 """
 
 
+# DuckDB: the same closest names from all pairs.
+REGISTRY_NAMES_SQL = r"""
+WITH named AS (
+  SELECT DISTINCT cik, lower(trim(regexp_replace(company_name, '\s+', ' ', 'g'))) AS name FROM filings),
+spelled AS (SELECT DISTINCT name, regexp_matches(name, '/\p{L}+/$') AS registry FROM named),
+pairs AS (
+  SELECT r.name AS registry_name, p.name AS plain_name,
+         1 - levenshtein(r.name, p.name) / greatest(length(r.name), length(p.name)) AS score
+  FROM (FROM spelled WHERE registry) r LEFT JOIN (FROM spelled WHERE NOT registry) p ON true)
+SELECT registry_name, plain_name, score,
+       EXISTS (SELECT 1 FROM named a JOIN named b USING (cik) WHERE a.name = registry_name AND b.name = plain_name) AS same_filer
+FROM pairs QUALIFY row_number() OVER (PARTITION BY registry_name ORDER BY score DESC, plain_name) = 1
+"""
+
+
 def normalized_form(col: str = "form_type") -> Column:
     """Form type trimmed and upper-cased (``' 8-k '`` is ``8-K``)."""
     return F.upper(F.trim(F.col(col)))
@@ -245,3 +261,24 @@ def upsert_index(spark: SparkSession, store: str, batch: DataFrame) -> dict:
     replaced = current.exceptAll(new.select(*current.columns))
     replaced.withColumn("replaced_in", F.lit(nxt)).write.mode("errorifexists").parquet(f"{store}/history/v={nxt:08d}")
     return {"version": nxt, "replaced": spark.read.parquet(f"{store}/history/v={nxt:08d}").count()}
+
+
+def match_registry_names(filings: DataFrame) -> DataFrame:
+    """The closest plain spelling of every registry spelling (one that ends in a state mark such as /DE/).
+
+    ``same_filer`` tells whether some filer used both, which confirms the match.
+    """
+    name = F.lower(F.trim(F.regexp_replace("company_name", r"\s+", " ")))
+    named = filings.select("cik", name.alias("name")).where("name is not null").distinct()
+    registry = F.col("name").rlike(r"/\p{L}+/$")
+    marked, plain = named.where(registry), named.where(~registry)
+    best = closest_names(marked.select("name"), plain.select("name")).select(
+        F.col("name").alias("registry_name"), F.col("match").alias("plain_name"), "score")
+    matched = marked.select(F.col("name").alias("registry_name"), "cik").join(best, "registry_name", "left")
+    used = plain.select(F.col("name").alias("plain_name"), "cik", F.lit(True).alias("used"))
+    return (matched.join(used, ["plain_name", "cik"], "left").groupBy("registry_name", "plain_name", "score")
+            .agg(F.coalesce(F.bool_or("used"), F.lit(False)).alias("same_filer")))
+
+
+def join_fuzzy_filers(spark: SparkSession, root: str) -> DataFrame:
+    return match_registry_names(read_table(spark, root, "filings"))

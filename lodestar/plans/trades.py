@@ -81,7 +81,7 @@ def firm_name_variants(trades: DataFrame) -> DataFrame:
     """Every raw firm spelling with its canonical (normalized) firm and the similarity of the two.
 
     The canonical list is the set of normalized names; each raw spelling is
-    matched to its closest canonical name by a gram-blocked fuzzy join, so a
+    matched to its closest canonical name by edit distance, so a
     spelling whose normalization went wrong still finds its firm.
     """
     from lodestar.operators.joins import join_fuzzy
