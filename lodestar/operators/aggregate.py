@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.operators.joins import join_groups
+
 _METRICS = {
     "count": lambda c: F.count(c), "sum": lambda c: F.sum(c), "min": lambda c: F.min(c),
     "max": lambda c: F.max(c), "mean": lambda c: F.avg(c), "var": lambda c: F.var_samp(c),
@@ -68,13 +70,14 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def crosstab(df: DataFrame, rows: str, cols: str, normalize: str | None = None,
              levels: Sequence | None = None) -> DataFrame:
-    """Zero-filled contingency counts (``groupBy().pivot()``), or row shares with ``normalize='index'``."""
+    """Zero-filled contingency counts (``groupBy().pivot()``), or row shares with ``normalize='index'``
+    (null for a row without any of the levels)."""
     pivot = df.groupBy(rows).pivot(cols, list(levels) if levels else None).count().na.fill(0)
     if normalize != "index":
         return pivot
     value_cols = [c for c in pivot.columns if c != rows]
     total = sum((F.col(f"`{c}`") for c in value_cols), F.lit(0))
-    return pivot.select(rows, *[(F.col(f"`{c}`") / total).alias(c) for c in value_cols])
+    return pivot.select(rows, *[F.try_divide(F.col(f"`{c}`"), total).alias(c) for c in value_cols])
 
 
 def with_margins(df: DataFrame, keys: Sequence[str], metrics: dict[str, Sequence[str]]) -> DataFrame:
@@ -97,7 +100,7 @@ def box_summary(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
                  F.col("__q")[2].alias("q3"), "mean")
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
-    joined = counted.join(q, keys) if keys else counted.crossJoin(F.broadcast(q))
+    joined = join_groups(counted, q, keys) if keys else counted.crossJoin(F.broadcast(q))
     inside = (x >= lo) & (x <= hi)
     return joined.groupBy(*keys, "q1", "median", "q3", "mean").agg(
         F.min(F.when(inside, x)).alias("whisker_low"), F.max(F.when(inside, x)).alias("whisker_high"),
@@ -123,7 +126,7 @@ def with_group_stat(df: DataFrame, col: str, by: Sequence[str], stat: str = "sha
     groups = df.groupBy(*by).agg(agg.alias("__g")).select(*[F.col(k).alias(k) for k in by], "__g")
     on = [df[k].eqNullSafe(groups[k]) for k in by]
     joined = df.join(groups, on, "left").select(*[df[c] for c in df.columns], groups["__g"])
-    value = F.col(col) / F.col("__g") if stat == "share" else F.col("__g")
+    value = F.try_divide(F.col(col), F.col("__g")) if stat == "share" else F.col("__g")
     return joined.withColumn(f"{col}_{stat}", value).drop("__g")
 
 
@@ -143,11 +146,11 @@ def histogram(df: DataFrame, col: str, bins: int = 30, by: Sequence[str] = (), l
     stats = data.groupBy(*keys).agg(F.min("__x").alias("__lo"), F.max("__x").alias("__hi"),
                                     F.count(F.lit(1)).alias("__n"))
     width = (F.col("__hi") - F.col("__lo")) / bins
-    joined = data.join(stats, keys) if keys else data.crossJoin(F.broadcast(stats))
+    joined = join_groups(data, stats, keys) if keys else data.crossJoin(F.broadcast(stats))
     idx = F.least(F.coalesce(F.floor(F.try_divide(F.col("__x") - F.col("__lo"), width)), F.lit(0)).cast("int"), F.lit(bins - 1))
     counts = joined.groupBy(*keys, idx.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     grid = stats.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    cells = grid.join(counts, [*keys, "bin"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    cells = join_groups(grid, counts, [*keys, "bin"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
     w = Window.partitionBy(*keys).orderBy("bin")
     lo = F.col("__lo") + F.col("bin") * width
     hi = F.col("__lo") + (F.col("bin") + 1) * width

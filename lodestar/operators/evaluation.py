@@ -28,7 +28,7 @@ def classification_report(df: DataFrame, label: str, prediction: str, classes: S
     per = contrib.groupBy("class").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("tp", "fp", "fn", "support")])
     spark = df.sparkSession
     wanted = spark.createDataFrame([(int(c),) for c in classes], "class int")
-    acc = conf.agg((F.sum(F.when(hit, F.col("n")).otherwise(0)) / F.sum("n")).alias("accuracy"))
+    acc = conf.agg((F.try_divide(F.sum(F.when(F.col("l") == F.col("p"), F.col("n")).otherwise(0)), F.sum("n"))).alias("accuracy"))
     rows = wanted.join(per, "class", "left").na.fill(0, ["tp", "fp", "fn", "support"]).crossJoin(F.broadcast(acc))
     precision = F.try_divide(F.col("tp"), F.col("tp") + F.col("fp"))
     recall = F.try_divide(F.col("tp"), F.col("tp") + F.col("fn"))

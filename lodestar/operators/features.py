@@ -60,9 +60,9 @@ def index_labels(df: DataFrame, col: str, order: str = "frequency", first_seen:
 
 
 def one_hot(df: DataFrame, col: str, levels: Sequence, drop_first: bool = False) -> DataFrame:
-    """Indicator columns for the given levels; an unseen level gives all zeros."""
+    """Indicator columns for the given levels; an unseen level or null gives all zeros."""
     use = list(levels)[1:] if drop_first else list(levels)
-    return df.withColumns({f"{col}_{v}": (F.col(col) == F.lit(v)).cast("int") for v in use})
+    return df.withColumns({f"{col}_{v}": F.coalesce(F.col(col) == F.lit(v), F.lit(False)).cast("int") for v in use})
 
 
 def assemble_features(df: DataFrame, numeric: Sequence[str] = (), formula: str | None = None,

@@ -210,6 +210,13 @@ def join_radius(points: DataFrame, sites: DataFrame, km: float, *, lat: str = "l
             .drop("__x", "__y", "__z"))
 
 
+def join_groups(df: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Add the columns of ``groups`` to the rows of the same keys; null is a key like any other."""
+    named = groups.select(*[F.col(c).alias(f"__{c}" if c in keys else c) for c in groups.columns])
+    on = [F.col(key).eqNullSafe(F.col(f"__{key}")) for key in keys]
+    return df.join(named, on, how).drop(*[f"__{key}" for key in keys])
+
+
 def join_fuzzy(left: DataFrame, right: DataFrame, left_col: str, right_col: str, k: int = 1) -> DataFrame:
     """Best ``k`` right names per left name by normalized Levenshtein similarity, whatever the case.
 

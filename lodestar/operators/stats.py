@@ -83,7 +83,7 @@ def fit_logit_glm(df: DataFrame, formula: str) -> DataFrame:
 def dispersion(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
     """Mean, population variance and their ratio per group (over-dispersion when the ratio exceeds 1)."""
     return df.groupBy(*by).agg(F.avg(col).alias("mean"), F.var_pop(col).alias("variance")).withColumn(
-        "ratio", F.col("variance") / F.col("mean"))
+        "ratio", F.try_divide("variance", "mean"))
 
 
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:

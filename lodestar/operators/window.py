@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.operators.joins import join_groups
+
 
 def rank_ties_max(partition: Sequence[str | Column], order: Column) -> Column:
     """Rank = number of rows at least as good, so ties share the worst rank.
@@ -85,7 +87,7 @@ def lag_diff(df: DataFrame, col: str, by: Sequence[str], order: Sequence[str], f
 def first_last(df: DataFrame, col: str, by: Sequence[str], order: str) -> DataFrame:
     """First and last value of the group (by ``order``) and their span, on every row."""
     grp = df.groupBy(*by).agg(F.min_by(col, order).alias(f"first_{col}"), F.max_by(col, order).alias(f"last_{col}"))
-    out = df.join(grp, list(by), "left")
+    out = join_groups(df, grp, by, "left")
     return out.withColumn(f"span_{col}", F.col(f"last_{col}") - F.col(f"first_{col}"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.operators.change_log import apply_change_log
 from lodestar.operators.state_machine import ACCOUNT_MACHINE, Machine, replay
 from lodestar.operators.window import rank_ties_max
 
@@ -22,6 +23,14 @@ def replay_accounts(events: DataFrame, machine: Machine = ACCOUNT_MACHINE,
     return final.select(F.col("key").alias("account"), "state", "balance", "events", "invalid")
 
 
+def changed_accounts(records: DataFrame, changes: DataFrame, out_dir: str) -> DataFrame:
+    """Apply a change log to account records; write a new snapshot, and the failed changes with their reasons."""
+    left, failed = apply_change_log(records, changes)
+    left.write.parquet(f"{out_dir}/snapshot")
+    failed.write.parquet(f"{out_dir}/failed")
+    return records.sparkSession.read.parquet(f"{out_dir}/snapshot")
+
+
 def training_log(sets: DataFrame) -> DataFrame:
     """Per day and exercise: best single-rep weight and mean weight of multi-rep sets.
 

@@ -185,11 +185,11 @@ def apply_changes(base: DataFrame, changes: DataFrame, key: str, seq: str) -> tu
             elif action == "update" and doc is not None:
                 doc.update(change)
             elif action == "increment" and doc is not None:
-                for k, v in change.items():
-                    try:
-                        doc[k] = str(float(doc.get(k) or 0) + float(v))
-                    except ValueError:
-                        rejects.append((s, action, f"not a number: {k}"))
+                # All fields or none.
+                try:
+                    doc |= {k: str(float(doc.get(k) or 0) + float(v)) for k, v in change.items()}
+                except (TypeError, ValueError):
+                    rejects.append((s, action, "not a number"))
             elif action == "delete" and doc is not None:
                 doc = None
             else:

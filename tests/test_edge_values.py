@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.stats import f_upper_tail
 from lodestar.functions.strings import regex_classify, split_columns
+from lodestar.operators import aggregate, evaluation, features, stats, window
 from lodestar.operators.aggregate import histogram
 from lodestar.operators.features import standardize
 from lodestar.operators.joins import join_radius
 from lodestar.operators.sampling import bootstrap, sample_rows
+from lodestar.plans import trips
 from lodestar.plans.taxonomy import taxonomy_closure
 from lodestar.plans.trips import roc_pr_points
+from lodestar.sources import mail
 from lodestar.sources.weblog import parsed_requests
 
 
@@ -63,3 +66,34 @@ def test_log_pattern_is_matched_once(spark):
         {"source_file": F.lit("a"), "ingest_ts": F.lit("2024-01-01").cast("timestamp_ntz")})
     plan = parsed_requests(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_replace(") == 1 and "RLIKE" not in plan
+
+
+def test_null_groups_keep_their_rows(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0), ("a", 2.0)], "g string, x double")
+    assert {r["g"]: r["median"] for r in aggregate.box_summary(df, "x", ["g"]).collect()} == {None: 2.0, "a": 2.0}
+    bins = aggregate.histogram(df, "x", 2, ["g"]).groupBy("g").sum("count").collect()
+    assert {r[0]: r[1] for r in bins} == {None: 2, "a": 2}
+    ends = window.first_last(df, "x", ["g"], "x").where("g is null").select("first_x", "last_x").distinct().collect()
+    assert [tuple(r) for r in ends] == [(1.0, 3.0)]
+
+
+def test_ratios_without_a_base_are_null(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", -1.0)], "g string, x double")
+    assert [r["x_share"] for r in aggregate.with_group_stat(df, "x", ["g"]).collect()] == [None, None]
+    assert stats.dispersion(df, "x", ["g"]).first()["ratio"] is None
+    assert aggregate.crosstab(df, "g", "x", "index", levels=[5.0]).first()["5.0"] is None
+    for groups in (F.lit("one"), F.col("x")):
+        assert trips.one_way_anova(df, groups, F.col("x")).first()["f"] is None
+
+
+def test_nulls_are_no_match_and_no_level(spark):
+    df = spark.createDataFrame([(None, None), (1, 1), (0, 1), (None, 1)], "y int, p int")
+    assert evaluation.classification_report(df, "y", "p", [0, 1]).first()["accuracy"] == 0.25
+    assert [r["y_1"] for r in features.one_hot(df, "y", [1]).collect()] == [0, 1, 0, 0]
+
+
+def test_mail_without_sender_and_with_quoted_names(spark):
+    # Made-up mail for the test.
+    content = 'Message-ID: <1@x>\nTo: "Doe, Jane" <j@x>, k@x\n\nHello'
+    row = mail.parse_headers(spark.createDataFrame([("p", content)], "path string, content string")).first()
+    assert row["sender"] is None and row["recipients"] == ["j@x", "k@x"]

@@ -128,12 +128,13 @@ def test_apply_changes(spark):
     base = spark.createDataFrame([(1, {"a": "1"}), (2, {"a": "2"})], "id long, doc map<string,string>")
     changes = spark.createDataFrame(
         [(1, 1, "update", {"b": "x"}), (1, 2, "increment", {"a": "5"}), (2, 1, "delete", None),
-         (3, 1, "insert", {"a": "9"}), (3, 2, "insert", {"a": "0"}), (4, 1, "update", {"a": "1"})],
+         (3, 1, "insert", {"a": "9"}), (3, 2, "insert", {"a": "0"}), (4, 1, "update", {"a": "1"}),
+         (1, 3, "increment", {"a": "1", "b": "1"}), (1, 4, "increment", {"a": None})],
         "id long, seq long, action string, doc map<string,string>")
     snap, rejects = files.apply_changes(base, changes, "id", "seq")
     got = {r["id"]: r["doc"] for r in snap.collect()}
     assert got == {1: {"a": "6.0", "b": "x"}, 3: {"a": "9"}}
-    assert sorted((r["id"], r["seq"]) for r in rejects.collect()) == [(3, 2), (4, 1)]
+    assert sorted((r["id"], r["seq"]) for r in rejects.collect()) == [(1, 3), (1, 4), (3, 2), (4, 1)]
 
 
 def test_tokens_keep_accents(spark):
