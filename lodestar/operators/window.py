@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.joins import join_groups
+from lodestar.session import checkpoint_root
 
 
 def rank_ties_max(partition: Sequence[str | Column], order: Column) -> Column:
@@ -77,6 +78,21 @@ def row_index(df: DataFrame, order: str, buckets: int = 1024) -> DataFrame:
     return out.withColumn("row_index", F.col("cum___one") - 1).drop("__one", "cum___one")
 
 
+def place_in_order(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number all rows from 1 in a total ``order``, without one window over all of them.
+
+    Rows are written once in ranges of that order; each range is numbered on from the ranges before it.
+    """
+    checkpoint_root(df.sparkSession)
+    ranges = df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()).checkpoint()
+    sizes = ranges.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))
+    # One row per range.
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("__range", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__start"))
+    inside = F.row_number().over(Window.partitionBy("__range").orderBy(*order))
+    return ranges.join(F.broadcast(starts), "__range").withColumn(name, F.col("__start") + inside).drop("__range", "__start")
+
+
 def lag_diff(df: DataFrame, col: str, by: Sequence[str], order: Sequence[str], first: str = "null") -> DataFrame:
     """Difference from the previous row in the group; the first row gets null (or 0 with ``first='zero'``)."""
     w = Window.partitionBy(*by).orderBy(*order)
