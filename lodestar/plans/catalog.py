@@ -203,23 +203,64 @@ def risk_shares_clean_job(spark: SparkSession, root: str) -> DataFrame:
     return risk_shares_clean(read_table(spark, root, "risks"))
 
 
-def select_bundle(profiles: DataFrame, templates: DataFrame) -> DataFrame:
-    """Match each profile to the first template of its industry whose two rating bands hold it.
-
-    ``profiles``: ``profile_id, industry, rating1, rating2``.  ``templates``:
-    ``template_id, industry, r1_lo, r1_hi, r2_lo, r2_hi, package``; a band is
-    ``lo <= x < hi`` and an upper bound of -1 means unbounded.  An equi-join on
-    industry with the band tests as residual predicates; profiles without a
-    match keep null template fields.
+def bundle_offers(templates: DataFrame, products: DataFrame) -> DataFrame:
+    """Every package of every template, with what its products cost in the catalog.
+
+    A product listed several times costs its lowest price; ``missing`` counts names the catalog lacks.
+    """
+    prices = products.groupBy(F.col("product_name").alias("ref")).agg(F.min("selling_price").alias("price"))
+    packages = templates.select("template_id", F.posexplode("result_packages").alias("place", "offer"))
+    refs = packages.select("template_id", "place", F.explode_outer("offer.product_refs").alias("ref"))
+    costs = refs.join(prices.withColumn("listed", F.lit(1)), "ref", "left").groupBy("template_id", "place").agg(
+        F.coalesce(F.sum("price"), F.lit(0.0)).alias("catalog_price"),
+        F.count_if(F.col("ref").isNotNull() & F.col("listed").isNull()).cast("int").alias("missing"))
+    return packages.join(costs, ["template_id", "place"]).select(
+        "template_id", F.col("offer.result_package_type").alias("package"), F.col("offer.package_price").alias("package_price"),
+        "catalog_price", "missing")
+
+
+def select_bundle(profiles: DataFrame, templates: DataFrame, products: DataFrame) -> DataFrame:
+    """Match each client to the bundle templates of its industry whose two rating ranges hold its ratings.
+
+    A range holds its lower bound but not its upper one, and -1 means no upper bound.  One row per client,
+    fitting template and package; a client that no template fits has one row with nulls.
     """
-    def inside(x: Column, lo: Column, hi: Column) -> Column:
-        return (x >= lo) & ((hi == -1) | (x < hi))
-
-    t = templates.select(F.col("industry").alias("t_industry"), "template_id", "r1_lo", "r1_hi", "r2_lo", "r2_hi",
-                         "package")
-    cond = ((profiles["industry"] == t["t_industry"]) & inside(profiles["rating1"], t["r1_lo"], t["r1_hi"])
-            & inside(profiles["rating2"], t["r2_lo"], t["r2_hi"]))
-    matched = profiles.join(t, cond, "left")
-    first = Window.partitionBy("profile_id").orderBy(F.col("template_id").asc_nulls_last())
-    return (matched.withColumn("__r", F.row_number().over(first)).where("__r = 1")
-            .select("profile_id", "industry", "rating1", "rating2", "template_id", "package"))
+    def industry(df: DataFrame) -> Column:
+        return F.lower(F.trim(df["industry"]))
+
+    def holds(kind: str, rating: Column) -> Column:
+        return F.exists("rating_range", lambda r: (r["rating_threshold_type"] == kind) & (rating >= r["lower_value"])
+                        & ((r["threshold_value"] == -1) | (rating < r["threshold_value"])))
+
+    ranges = templates.select("template_id", industry(templates).alias("offered_to"), "rating_range")
+    fits = ((industry(profiles) == F.col("offered_to")) & holds("SCALED", F.col("scaled_rating"))
+            & holds("MATURITY", F.col("maturity_rating")))
+    matched = profiles.join(ranges, fits, "left").select("client_id", "template_id")
+    return matched.join(bundle_offers(templates, products), "template_id", "left").select(
+        "client_id", "template_id", "package", "package_price", "catalog_price", "missing")
+
+
+def select_bundle_job(spark: SparkSession, root: str) -> DataFrame:
+    return select_bundle(*(read_table(spark, root, name) for name in ("client_profiles", "bundle_templates", "products")))
+
+
+# DuckDB: the same match over unnested ranges and packages.
+SELECT_BUNDLE_SQL = """
+WITH r AS (SELECT template_id, lower(trim(industry)) AS industry, unnest(rating_range) AS r FROM bundle_templates),
+price AS (SELECT product_name, min(selling_price) AS price FROM products GROUP BY 1),
+q AS (
+  SELECT template_id, p.result_package_type AS package, p.package_price AS package_price, unnest(p.product_refs) AS ref
+  FROM (SELECT template_id, unnest(result_packages) AS p FROM bundle_templates)),
+c AS (
+  SELECT template_id, package, package_price, coalesce(sum(price), 0) AS catalog_price,
+         CAST(count(*) FILTER (WHERE product_name IS NULL) AS INTEGER) AS missing
+  FROM q LEFT JOIN price ON product_name = ref GROUP BY 1, 2, 3),
+m AS (
+  SELECT client_id, s.template_id FROM client_profiles c
+  JOIN r s ON s.industry = lower(trim(c.industry)) AND s.r.rating_threshold_type = 'SCALED'
+   AND scaled_rating >= s.r.lower_value AND (s.r.threshold_value = -1 OR scaled_rating < s.r.threshold_value)
+  JOIN r t ON t.template_id = s.template_id AND t.r.rating_threshold_type = 'MATURITY'
+   AND maturity_rating >= t.r.lower_value AND (t.r.threshold_value = -1 OR maturity_rating < t.r.threshold_value))
+SELECT client_id, template_id, package, package_price, catalog_price, missing
+FROM client_profiles LEFT JOIN m USING (client_id) LEFT JOIN c USING (template_id)
+"""

@@ -58,6 +58,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "risks": _schema(
         ("industry", _S), ("sample_count", _I), ("firm_count_us", _S), ("cause_pct", _D),
         ("cause_ref_specific", _S), ("exploit_category", _S)),
+    "filing_docs": _schema(("accession_number", _S), ("doc_type", _S), ("html", _S)),
+    "bundle_templates": _schema(
+        ("template_id", _L), ("industry", _S),
+        ("rating_range", T.ArrayType(_schema(("lower_value", _D), ("threshold_value", _D), ("rating_threshold_type", _S)))),
+        ("result_packages", T.ArrayType(_schema(("package_price", _D), ("product_refs", T.ArrayType(_S)),
+                                                ("result_package_type", _S))))),
+    "client_profiles": _schema(("client_id", _L), ("industry", _S), ("scaled_rating", _D), ("maturity_rating", _D)),
     "region": _schema(("r_regionkey", _I), ("r_name", _S)),
     "nation": _schema(("n_nationkey", _I), ("n_name", _S), ("n_regionkey", _I)),
     "customer": _schema(

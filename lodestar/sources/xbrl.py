@@ -14,7 +14,7 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import DataFrame
 
-FACT_SCHEMA = ("doc_id long, concept string, prefix string, value double, value_text string, unit string, "
+_FACT_FIELDS = ("position int, concept string, prefix string, value double, value_text string, unit string, "
                "context_id string, entity string, period_start string, period_end string, segment string")
 
 _SKIP_PREFIXES = {"xbrli", "link", "xlink", "ix", "xbrldi", "html", "dei_skip"}
@@ -121,16 +121,16 @@ def parse_facts(content: str | None) -> list[tuple]:
 
 
 def extract_facts(docs: DataFrame, key: str = "doc_id", content: str = "content") -> DataFrame:
-    """One row per fact: concept, numeric value, unit, context, entity, period and segment."""
-    cols = ["concept", "prefix", "value", "value_text", "unit", "context_id", "entity", "period_start",
+    """One row per fact: its place in the document, concept, numeric value, unit, context, entity, period and segment."""
+    key_type = docs.schema[key].dataType.simpleString()
+    cols = ["position", "concept", "prefix", "value", "value_text", "unit", "context_id", "entity", "period_start",
             "period_end", "segment"]
 
     def run(batches):
         for pdf in batches:
-            rows = [(k, *fact) for k, c in zip(pdf[key], pdf[content]) for fact in parse_facts(c)]
+            rows = [(k, place, *fact) for k, c in zip(pdf[key], pdf[content]) for place, fact in enumerate(parse_facts(c))]
             frame = pd.DataFrame(rows, columns=["doc_id", *cols])
-            frame["doc_id"] = frame["doc_id"].astype("int64")
             frame["value"] = frame["value"].astype("float64")
             yield frame
 
-    return docs.select(key, content).mapInPandas(run, FACT_SCHEMA)
+    return docs.select(key, content).mapInPandas(run, f"doc_id {key_type}, {_FACT_FIELDS}")

@@ -42,3 +42,9 @@ def test_validate_bundles_flags_each_rule(spark):
     assert (2, "Basic", "Net") in got
     assert (3, "Balanced", None) in got
     assert (4, "Balanced", "Net") in got
+
+
+def test_bundles_match_sql(spark, data_dir):
+    for name in ("sf0.01", "odd"):
+        root = f"{data_dir}/{name}"
+        assert_matches_sql(ct.select_bundle_job(spark, root), ct.SELECT_BUNDLE_SQL, root)
