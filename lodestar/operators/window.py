@@ -26,31 +26,29 @@ def rank_ties_max(partition: Sequence[str | Column], order: Column) -> Column:
     return F.count(F.lit(1)).over(w)
 
 
-def global_running_sum(df: DataFrame, order_col: str, sum_cols: Sequence[str], *,
-                       descending: bool = False, buckets: int = 1024) -> DataFrame:
+def _in_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Rows written once in ranges of ``order`` with similar row counts, numbered by ``__range``."""
+    checkpoint_root(df.sparkSession)
+    return df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()).checkpoint()
+
+
+def global_running_sum(df: DataFrame, order_col: str, sum_cols: Sequence[str], *, descending: bool = False) -> DataFrame:
     """Inclusive running sums of ``sum_cols`` along ``order_col`` over the whole frame.
 
-    ``order_col`` must be a numeric column with unique values (aggregate first).
-    Buckets are equal-width ranges between the minimum and maximum, so the
-    per-bucket scans are independent tasks.  Adds ``cum_<col>`` columns.
+    ``order_col`` must have unique values (aggregate first).  Each range of the order is summed on its own
+    and moved up by the ranges before it.  Adds ``cum_<col>`` columns.
     """
-    x = F.col(order_col).cast("double")
-    sign = -1.0 if descending else 1.0
-    bounds = df.agg(F.min(x * sign).alias("__lo"), F.max(x * sign).alias("__hi"))
-    width = F.greatest((F.col("__hi") - F.col("__lo")) / buckets, F.lit(1e-300))
-    with_b = (df.crossJoin(F.broadcast(bounds))
-              .withColumn("__bk", F.least(F.floor((x * sign - F.col("__lo")) / width), F.lit(buckets - 1)))
-              .drop("__lo", "__hi"))
-    totals = with_b.groupBy("__bk").agg(*[F.sum(c).alias(f"__t_{c}") for c in sum_cols])
-    before = Window.orderBy("__bk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("__bk", *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__o_{c}")
-                                      for c in sum_cols])
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    inside = Window.partitionBy("__bk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = with_b.select("*", *[F.sum(c).over(inside).alias(f"__in_{c}") for c in sum_cols])
-    out = scanned.join(F.broadcast(offsets), "__bk")
-    return out.select(*df.columns, *[(F.col(f"__in_{c}") + F.col(f"__o_{c}")).alias(f"cum_{c}")
-                                     for c in sum_cols])
+    ranges = _in_ranges(df, [order])
+    totals = ranges.groupBy("__range").agg(*[F.sum(c).alias(f"__t_{c}") for c in sum_cols])
+    # One row per range.
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__range", *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__o_{c}")
+                                         for c in sum_cols])
+    inside = Window.partitionBy("__range").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = ranges.select("*", *[F.sum(c).over(inside).alias(f"__in_{c}") for c in sum_cols])
+    return scanned.join(F.broadcast(offsets), "__range").select(
+        *df.columns, *[(F.col(f"__in_{c}") + F.col(f"__o_{c}")).alias(f"cum_{c}") for c in sum_cols])
 
 
 def lag_diff_days(partition: Sequence[str], order: Sequence[Column], date_col: str) -> Column:
@@ -71,10 +69,10 @@ def rank_in_group(df: DataFrame, by: Sequence[str], order: Column, n: int | None
     return out.where(F.col("rank") <= n) if n is not None else out
 
 
-def row_index(df: DataFrame, order: str, buckets: int = 1024) -> DataFrame:
+def row_index(df: DataFrame, order: str) -> DataFrame:
     """Dense 0-based index along a numeric ``order`` column (unique values), without a global window."""
     counted = df.withColumn("__one", F.lit(1))
-    out = global_running_sum(counted, order, ["__one"], buckets=buckets)
+    out = global_running_sum(counted, order, ["__one"])
     return out.withColumn("row_index", F.col("cum___one") - 1).drop("__one", "cum___one")
 
 
@@ -83,8 +81,7 @@ def place_in_order(df: DataFrame, order: Sequence[Column], name: str) -> DataFra
 
     Rows are written once in ranges of that order; each range is numbered on from the ranges before it.
     """
-    checkpoint_root(df.sparkSession)
-    ranges = df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()).checkpoint()
+    ranges = _in_ranges(df, order)
     sizes = ranges.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))
     # One row per range.
     before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)

@@ -83,6 +83,17 @@ def check_announced_assets(docs: DataFrame, filings: DataFrame, facts: DataFrame
         "accession_number", "cik", "period_end", "announced", "reported", agrees.alias("agrees"))
 
 
+def extract_xbrl_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact tagged in the periodic reports on file, with its context."""
+    docs = read_table(spark, root, "filing_docs").where(F.col("doc_type").isin("10-Q", "10-K"))
+    return extract_facts(docs, "accession_number", "html").withColumnRenamed("doc_id", "accession_number")
+
+
+def release_total_assets(spark: SparkSession, root: str) -> DataFrame:
+    """Total assets in the largest financial table of each earnings release, with the table's scale."""
+    return announced_assets(read_table(spark, root, "filing_docs").where("doc_type = 'EX-99.1'"))
+
+
 def audit_tagged_facts_job(spark: SparkSession, root: str) -> DataFrame:
     return audit_tagged_facts(read_table(spark, root, "filing_docs"), read_table(spark, root, "facts"))
 
