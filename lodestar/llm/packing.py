@@ -59,7 +59,7 @@ class Tokenizer:
         ids, lengths = [], []
         for first in range(0, len(words), WORDS_JOINED):
             some = words[first:first + WORDS_JOINED]
-            found = np.array(self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False).ids, np.int64)
+            found = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids, np.int64)
             stops = np.cumsum([len(word.encode()) + 1 for word in some])
             cuts = np.searchsorted(np.cumsum(self.token_bytes[found]), stops) + 1
             ids.append(found)
@@ -71,7 +71,7 @@ class Tokenizer:
         if len(self.words) > CACHED_WORDS:
             self.words.restart()
         parts = [_BEFORE_WORD.split(text) for text in texts]
-        heads = self.tokenizer.encode_batch([words.pop(0) for words in parts], add_special_tokens=False)
+        heads = self.tokenizer.encode_batch_fast([words.pop(0) for words in parts], add_special_tokens=False)
         rows = np.cumsum([0, *map(len, parts)])
         numbers = np.fromiter(map(self.words.__getitem__, chain.from_iterable(parts)), np.int64, rows[-1])
         ids, lengths = self.words.gather(numbers)
