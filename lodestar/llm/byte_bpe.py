@@ -16,7 +16,7 @@ import os
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, cached_property
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -29,7 +29,7 @@ from lodestar.sources.tables import read_table
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Distinct pieces a worker remembers before it starts afresh.
-CACHED_PIECES = 800_000
+CACHED_PIECES = 300_000
 SCAN_WIDTH = 256
 #: Bytes up to which pieces are merged side by side.
 SHORT_PIECE = 24
@@ -198,10 +198,6 @@ class ByteEncoder:
         self.ranks = ranks
         self.pieces = PieceCache(self.merge)
         self.byte_ranks = np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int32)
-        pairs = {ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank for token, rank in ranks.items()
-                 for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks}
-        self.pair_keys = np.array(sorted(pairs), np.int64)
-        self.pair_ranks = np.array([pairs[key] for key in self.pair_keys.tolist()], np.int32)
         size = max(ranks.values()) + 1
         tokens = [b""] * size
         for token, rank in ranks.items():
@@ -210,11 +206,21 @@ class ByteEncoder:
         self.token_starts = np.cumsum(self.token_lengths) - self.token_lengths
         self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
 
+    @cached_property
+    def _pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted keys of all token pairs that form a token, and its rank.  Decoding doesn't need them."""
+        ranks = self.ranks
+        pairs = {ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank for token, rank in ranks.items()
+                 for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks}
+        keys = np.array(sorted(pairs), np.int64)
+        return keys, np.array([pairs[key] for key in keys.tolist()], np.int32)
+
     def _rank_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that each pair of tokens forms, or NO_RANK."""
+        known, ranks = self._pairs
         keys = left.astype(np.int64) << 32 | right
-        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NO_RANK)
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        return np.where(known[at] == keys, ranks[at], NO_RANK)
 
     def _merge_short(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Merge many pieces side by side: each round joins every piece's pair of the lowest rank."""
