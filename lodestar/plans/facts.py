@@ -8,7 +8,7 @@ chosen with one ``max`` of a struct per fact: no window, no sort.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.sources.tables import read_table
@@ -117,3 +117,38 @@ def fact_statement_job(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_fiscal_periods(spark: SparkSession, root: str) -> DataFrame:
     return fiscal_periods(read_table(spark, root, "facts"))
+
+
+def fact_history(facts: DataFrame) -> DataFrame:
+    """Every value a whole-company fact has had, and from when to when it was the known one.
+
+    Studying a past date with the version known then avoids hindsight.  A value that returns after
+    another one is a new version.
+    """
+    fact = ["cik", "tag", "unit", "start_date", "end_date"]
+    reported = (facts.where("segment is null").groupBy(*fact, "filed")
+                .agg(F.max(F.struct("accn", "val")).alias("row")).select(*fact, "filed", "row.accn", "row.val"))
+    # A fact is filed a few times at most, so each window is short.
+    order = Window.partitionBy(*fact).orderBy("filed")
+    before = reported.withColumn("previous_val", F.lag("val").over(order)).withColumn("place", F.row_number().over(order))
+    versions = before.where((F.col("place") == 1) | ~F.col("val").eqNullSafe(F.col("previous_val")))
+    return versions.select(*fact, F.col("filed").alias("known_from"), F.lead("filed").over(order).alias("known_to"),
+                           "val", "previous_val", "accn")
+
+
+def fact_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return fact_history(read_table(spark, root, "facts"))
+
+
+# DuckDB: the same versions.
+FACT_HISTORY_SQL = """
+WITH r AS (
+  SELECT cik, tag, unit, start_date, end_date, filed, accn, val FROM facts WHERE segment IS NULL
+  QUALIFY row_number() OVER (PARTITION BY cik, tag, unit, start_date, end_date, filed ORDER BY accn DESC, val DESC) = 1),
+b AS (SELECT *, lag(val) OVER w AS previous_val, row_number() OVER w AS place FROM r
+      WINDOW w AS (PARTITION BY cik, tag, unit, start_date, end_date ORDER BY filed)),
+v AS (SELECT * FROM b WHERE place = 1 OR val IS DISTINCT FROM previous_val)
+SELECT cik, tag, unit, start_date, end_date, filed AS known_from,
+       lead(filed) OVER (PARTITION BY cik, tag, unit, start_date, end_date ORDER BY filed) AS known_to, val, previous_val, accn
+FROM v
+"""
