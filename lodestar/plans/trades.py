@@ -35,6 +35,21 @@ SELECT trade_date, firm, symbol, side, quantity, price, exec_ts, quote_ts, bid,
 FROM m WHERE rn = 1
 """
 
+# DuckDB: each trade with the latest trade of the same amount by another firm one to three days before.
+COPIED_TRADES_SQL = """
+WITH t AS (
+  SELECT DISTINCT trim(regexp_replace(upper(replace(firm, ',', '')), '\\s+', ' ', 'g')) AS firm, symbol,
+         coalesce(upper(trim(side)) = 'B', false) AS is_buy, quantity, trade_date
+  FROM trades WHERE quantity > 0),
+led AS (
+  SELECT t.firm, t.symbol, t.is_buy, t.quantity, t.trade_date, o.firm AS leader, o.trade_date AS leader_date,
+         row_number() OVER (PARTITION BY t.firm, t.symbol, t.is_buy, t.quantity, t.trade_date
+                            ORDER BY o.trade_date DESC NULLS LAST, o.firm) AS place
+  FROM t LEFT JOIN t o ON o.symbol = t.symbol AND o.is_buy = t.is_buy AND o.quantity = t.quantity AND o.firm <> t.firm
+                       AND t.trade_date - o.trade_date BETWEEN 1 AND 3)
+SELECT firm, symbol, is_buy, quantity, trade_date, leader, leader_date FROM led WHERE place = 1
+"""
+
 
 def normalized_firm(col: str = "firm") -> Column:
     """Commas removed, upper-cased, white-space runs collapsed, trimmed."""
@@ -94,3 +109,32 @@ def firm_name_variants(trades: DataFrame) -> DataFrame:
 
 def firm_name_variants_job(spark: SparkSession, root: str) -> DataFrame:
     return firm_name_variants(read_table(spark, root, "trades"))
+
+
+def copied_trades(trades: DataFrame, days: int = 3) -> DataFrame:
+    """Every trade with the other firm that traded the same amount latest, one to ``days`` days before.
+
+    Rows that agree in firm, symbol, direction, quantity and day are one trade.  For each amount and day only
+    the first two firms can lead anybody, so a follower is compared with at most two firms a day, however
+    many trade that amount.
+    """
+    amount = ["symbol", "is_buy", "quantity"]
+    unique = trades.where("quantity > 0").select(
+        normalized_firm().alias("firm"), "symbol", (side_sign() == 1).alias("is_buy"), "quantity", "trade_date").distinct()
+    first_two = (unique.where("firm IS NOT NULL")
+                 .selectExpr("*", "row_number() OVER (PARTITION BY symbol, is_buy, quantity, trade_date ORDER BY firm) AS place")
+                 .where("place <= 2"))
+    leaders = first_two.groupBy(*amount, F.col("trade_date").alias("leader_date")).agg(
+        F.min("firm").alias("first"), F.max("firm").alias("second"))
+    seen = leaders.select(*amount, F.explode(F.sequence(F.lit(1), F.lit(days))).alias("lag"), "leader_date", "first", "second")
+    seen = seen.groupBy(*amount, F.date_add("leader_date", F.col("lag")).alias("trade_date")).agg(
+        F.sort_array(F.collect_list(F.struct("leader_date", "first", "second")), asc=False).alias("days"))
+    led = F.filter("days", lambda day: (day["first"] != F.col("firm")) | (day["second"] != F.col("firm")))
+    return (unique.join(seen, [*amount, "trade_date"], "left").withColumn("led", F.get(led, F.lit(0)))
+            .select("firm", *amount, "trade_date",
+                    F.when(F.col("led.first") != F.col("firm"), F.col("led.first")).otherwise(F.col("led.second")).alias("leader"),
+                    F.col("led.leader_date").alias("leader_date")))
+
+
+def find_copied_trades(spark: SparkSession, root: str) -> DataFrame:
+    return copied_trades(read_table(spark, root, "trades"))
