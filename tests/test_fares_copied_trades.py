@@ -25,11 +25,12 @@ def test_copied_trades_match_sql(spark, sf001, odd):
 
 
 def test_copied_trades_match_sql_where_many_copy(spark, sf001):
-    busy = read_table(spark, sf001, "trades").selectExpr("* EXCEPT (quantity)", "quantity % 5 AS quantity")
+    busy = read_table(spark, sf001, "trades").selectExpr(
+        "* EXCEPT (quantity, symbol)", "quantity % 3 AS quantity", "left(symbol, 1) AS symbol")
     found = trades.copied_trades(busy)
     assert found.where("leader IS NOT NULL").count() > 100
     con = duck(sf001)
-    con.execute("CREATE TABLE busy AS SELECT * REPLACE (quantity % 5 AS quantity) FROM trades")
+    con.execute("CREATE TABLE busy AS SELECT * REPLACE (quantity % 3 AS quantity, left(symbol, 1) AS symbol) FROM trades")
     con.execute("CREATE OR REPLACE VIEW trades AS SELECT * FROM busy")
     assert_same_rows(rows_of(found), con.execute(trades.COPIED_TRADES_SQL).fetchall())
 
