@@ -5,13 +5,20 @@ Pandas UDFs move data in Arrow batches; row-at-a-time Python is not offered.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def short_frames(frames: Iterable[pd.DataFrame], rows: int = 32) -> Iterator[pd.DataFrame]:
+    """Cut frames into short ones, for functions that make many rows or large objects of one row."""
+    for frame in frames:
+        for first in range(0, len(frame), rows):
+            yield frame.iloc[first:first + rows]
+
+
 def map_rows(df: DataFrame, fn: Callable[..., pd.Series], cols: Sequence[str], return_type: str,
              name: str = "result") -> DataFrame:
     """Apply a vectorized function of pandas Series (one per input column) to every row."""
