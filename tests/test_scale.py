@@ -18,3 +18,24 @@ TEXTS = ["a b a b c", "b", "", None, "a a a", "c b a b"]
 
 def test_text_decides_how_many_tasks_learn_vectors():
     assert [models.training_tasks(n) for n in (0, 160_000_000, 1_000_000_000, 10**12)] == [4, 4, 25, 48]
+
+
+def test_block_of_vectors_is_scored_in_little_memory():
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(1_500, 64))
+    vectors[700:900] = vectors[3]
+    queries = pd.DataFrame({"qid": range(1_500), "v": list(vectors)})
+    for metric in ("l2", "cosine"):
+        tracemalloc.start()
+        best = neighbors._best_k(queries, queries.rename(columns={"qid": "nid"}), 5, metric, True)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 200e6
+        assert best.groupby("qid").size().eq(5).all()
+        assert best[best["qid"] == 3]["nid"].tolist() == [700, 701, 702, 703, 704]
+        assert best[best["qid"] == 800]["nid"].tolist() == [3, 700, 701, 702, 703]
+        for row in (0, 1_499):
+            apart = (((vectors - vectors[row]) ** 2).sum(1) if metric == "l2" else
+                     -(vectors @ vectors[row]) / np.linalg.norm(vectors, axis=1))
+            apart[row] = np.inf
+            assert best[best["qid"] == row]["nid"].tolist() == np.lexsort((range(1_500), apart.round(12)))[:5].tolist()
