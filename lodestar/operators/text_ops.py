@@ -69,16 +69,21 @@ def term_matrix(docs: DataFrame, key: str = "doc_id", tokens: str = "tokens", vo
 
 
 def cooccurrence(docs: DataFrame, tokens: str = "tokens", window: int = 2) -> DataFrame:
-    """Centre and context token pairs within ``window`` positions, with counts."""
-    offsets = [o for o in range(-window, window + 1) if o != 0]
-    arr = F.col(tokens)
-    pairs = F.flatten(F.transform(F.sequence(F.lit(0), F.greatest(F.size(arr) - 1, F.lit(0))), lambda i: F.filter(
-        F.transform(F.array(*[F.lit(o) for o in offsets]),
-                    lambda o: F.struct(arr[i].alias("centre"),
-                                       F.when((i + o >= 0) & (i + o < F.size(arr)), arr[i + o]).alias("context"))),
-        lambda s: s["context"].isNotNull() & s["centre"].isNotNull())))
-    long = docs.where(F.size(arr) > 0).select(F.inline(pairs))
-    return long.groupBy("centre", "context").agg(F.count(F.lit(1)).alias("n"))
+    """Centre and context token pairs within ``window`` positions, with counts.
+
+    Each pair is counted once, in the order of its tokens, and then listed from both ends.
+    """
+    size = F.size(tokens)
+    near = [F.arrays_zip(F.slice(tokens, 1, F.greatest(size - apart, F.lit(0))).alias("a"),
+                         F.slice(tokens, 1 + apart, F.greatest(size - apart, F.lit(0))).alias("b"))
+            for apart in range(1, window + 1)]
+    pairs = docs.select(F.explode(F.array(*near)).alias("p")).select(F.inline("p")).where("a is not null and b is not null")
+    counts = (pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count(F.lit(1)).alias("n")))
+    one, other = (F.struct(F.col(x).alias("centre"), F.col(y).alias("context")) for x, y in ("ab", "ba"))
+    same = F.col("a") == F.col("b")
+    ends = F.when(same, F.array(one)).otherwise(F.array(one, other))
+    return (counts.select(F.when(same, 2 * F.col("n")).otherwise(F.col("n")).alias("n"), F.inline(ends))
+            .select("centre", "context", "n"))
 
 
 def lexicon_score(docs: DataFrame, lexicon: DataFrame, key: str = "doc_id", tokens: str = "tokens",
