@@ -13,7 +13,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_NAMES = 4_096
+#: Names in a block of the right list; a long block ends searches early.
+BLOCK_NAMES = 16_384
+#: Names in a block of the left list; short blocks make many tasks.
+SOUGHT_NAMES = 256
+#: Tasks at most, as each costs some time of its own.
+MOST_TASKS = 2_000
 #: Letters are counted in so many groups, by their code.
 LETTER_GROUPS = 64
 #: Names compared at once; later steps double.
@@ -78,12 +83,15 @@ def closest_names(left: DataFrame, right: DataFrame, k: int = 1) -> DataFrame:
     first.  Without any name in ``right`` there is no row.
     """
     left, right = (df.select("name").where("name is not null").distinct() for df in (left, right))
-    sides = [df.count() // BLOCK_NAMES + 1 for df in (left, right)]
+    sides = [df.count() // size + 1 for df, size in ((left, SOUGHT_NAMES), (right, BLOCK_NAMES))]
+    tasks = min(sides[0] * sides[1], MOST_TASKS)
 
     def cut(df: DataFrame, own: int) -> DataFrame:
         blocks = [F.pmod(F.xxhash64("name"), F.lit(sides[own])).cast("int"),
                   F.explode(F.sequence(F.lit(0), F.lit(sides[1 - own] - 1)))]
-        return df.select(F.col("name").alias("name"), blocks[own].alias("left_block"), blocks[1 - own].alias("right_block"))
+        placed = df.select(F.col("name").alias("name"), blocks[own].alias("left_block"), blocks[1 - own].alias("right_block"))
+        # Names are few bytes but much work: a fixed number of partitions is not merged by size.
+        return placed.repartition(tasks, "left_block", "right_block")
 
     def compare(names: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         block = NameBlock(others["name"].tolist())
