@@ -39,3 +39,12 @@ def test_block_of_vectors_is_scored_in_little_memory():
                      -(vectors @ vectors[row]) / np.linalg.norm(vectors, axis=1))
             apart[row] = np.inf
             assert best[best["qid"] == row]["nid"].tolist() == np.lexsort((range(1_500), apart.round(12)))[:5].tolist()
+
+
+def test_vectors_travel_to_few_blocks(spark, sf001):
+    """Candidates near one pivot are one block, and vectors stay floats on their way."""
+    vectors = spark.read.parquet(f"{sf001}/embeddings.parquet").selectExpr("vec_id AS qid", "embedding AS v")
+    nearest = neighbors.knn(vectors, vectors.withColumnRenamed("qid", "nid"), 3, exclude_self=True)
+    doubles = vectors.withColumn("v", F.col("v").cast("array<double>"))
+    small = neighbors.knn(doubles, doubles.withColumnRenamed("qid", "nid"), 3, exclude_self=True, block_rows=20)
+    assert sorted(map(tuple, nearest.collect())) == sorted(map(tuple, small.collect()))
