@@ -9,6 +9,7 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from lodestar.operators.udf import short_frames
 from lodestar.session import new_output_dir, spread
 from lodestar.sources.tables import read_table
 
@@ -68,7 +69,7 @@ def labelled_sentences(html: str | None) -> list[tuple[int, str, list[dict]]]:
 
 
 def _tasks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in short_frames(batches):
         rows = [(number, kind, *task) for number, kind, html in batch.itertuples(index=False) for task in labelled_sentences(html)]
         yield pd.DataFrame(rows, columns=["accession_number", "doc_type", "sentence", "text", "spans"])
 
