@@ -16,6 +16,11 @@ from lodestar.plans import text_analytics as ta
 TEXTS = ["a b a b c", "b", "", None, "a a a", "c b a b"]
 
 
+def test_terms_of_whole_rows_need_no_shuffle(spark):
+    plan = ta.term_counts(_documents(spark, range(6)))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def test_text_decides_how_many_tasks_learn_vectors():
     assert [models.training_tasks(n) for n in (0, 160_000_000, 1_000_000_000, 10**12)] == [4, 4, 25, 48]
 
