@@ -16,6 +16,15 @@ from lodestar.plans import text_analytics as ta
 TEXTS = ["a b a b c", "b", "", None, "a a a", "c b a b"]
 
 
+def test_terms_counted_in_rows_equal_grouped_ones(spark):
+    for ids in (range(6), [0, 1, 2, 3, 0, None]):
+        expected = Counter((i, token) for i, text in zip(ids, TEXTS) for token in (text or "").split())
+        docs = _documents(spark, ids)
+        assert {(r["doc_id"], r["token"]): r["tf"] for r in ta.term_counts(docs).collect()} == expected
+        words = {r["token"]: (r["n"], r["docs"]) for r in ta.word_count(docs).collect()}
+        assert words == {w: (sum(n for (_, t), n in expected.items() if t == w), sum(t == w for _, t in expected)) for w in "abc"}
+
+
 def test_terms_of_whole_rows_need_no_shuffle(spark):
     plan = ta.term_counts(_documents(spark, range(6)))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
