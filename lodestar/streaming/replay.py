@@ -38,6 +38,10 @@ def _in_order(events: list[tuple]) -> list[tuple]:
     return sorted(events, key=lambda e: (e[1], e[2] is not None, e[2] or "", e[3] is not None, e[3] or 0.0))
 
 
+def _rows(*rows: tuple) -> pd.DataFrame:
+    return pd.DataFrame(list(rows), columns=OUTPUT.fieldNames())
+
+
 class AccountReplay(StatefulProcessor):
     """Holds back events until no earlier one can arrive, then settles them."""
 
@@ -56,12 +60,9 @@ class AccountReplay(StatefulProcessor):
         listed = [{"seq": events[i][1], "event": events[i][2], "state": found} for i, found in bad]
         return (state, balance + change, count + len(events), invalid + refused), listed
 
-    def _row(self, key, kind: str, account: tuple, waiting: int, refused: list[dict]) -> pd.DataFrame:
-        return pd.DataFrame([(key[0], kind, *account, waiting, refused)], columns=OUTPUT.fieldNames())
-
     def _load(self) -> tuple[tuple, list[tuple]]:
-        account = tuple(self.settled.get()) if self.settled.exists() else (self.machine.start, 0.0, 0, 0)
-        return account, [tuple(e) for e in self.waiting.get()] if self.waiting.exists() else []
+        # Every call asks the state store once, so whether a value exists is read off the value.
+        return tuple(self.settled.get() or (self.machine.start, 0.0, 0, 0)), [tuple(e) for e in self.waiting.get()]
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         new = []
@@ -69,11 +70,12 @@ class AccountReplay(StatefulProcessor):
             amounts = [None if pd.isna(a) else float(a) for a in frame["amount"]]
             new += zip((frame["time"].astype("datetime64[ms]").astype("int64")).tolist(), frame["seq"].tolist(),
                        [None if pd.isna(e) else e for e in frame["event"]], amounts)
-        self.waiting.appendList(new)
         account, waiting = self._load()
+        self.waiting.appendList(new)
+        waiting += new
         self.handle.registerTimer(min(e[0] for e in waiting) + 1)
         now, refused = self._advance(account, waiting)
-        yield self._row(key, "now", now, len(waiting), refused)
+        yield _rows((key[0], "now", *now, len(waiting), refused))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         passed = timerValues.getCurrentWatermarkInMs()
@@ -90,8 +92,7 @@ class AccountReplay(StatefulProcessor):
             self.waiting.clear()
         # The events still waiting go on from the settled state.
         now, open_refusals = self._advance(account, kept)
-        yield self._row(key, "settled", account, len(kept), refused)
-        yield self._row(key, "now", now, len(kept), open_refusals)
+        yield _rows((key[0], "settled", *account, len(kept), refused), (key[0], "now", *now, len(kept), open_refusals))
 
     def close(self) -> None:
         pass
