@@ -26,20 +26,21 @@ def rank_ties_max(partition: Sequence[str | Column], order: Column) -> Column:
     return F.count(F.lit(1)).over(w)
 
 
-def _in_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+def _in_ranges(df: DataFrame, order: Sequence[Column], buckets: int | None = None) -> DataFrame:
     """Rows written once in ranges of ``order`` with similar row counts, numbered by ``__range``."""
     checkpoint_root(df.sparkSession)
-    return df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()).checkpoint()
+    return df.repartitionByRange(*([buckets] if buckets else []), *order).withColumn("__range", F.spark_partition_id()).checkpoint()
 
 
-def global_running_sum(df: DataFrame, order_col: str, sum_cols: Sequence[str], *, descending: bool = False) -> DataFrame:
+def global_running_sum(df: DataFrame, order_col: str, sum_cols: Sequence[str], *, descending: bool = False,
+                       buckets: int | None = None) -> DataFrame:
     """Inclusive running sums of ``sum_cols`` along ``order_col`` over the whole frame.
 
     ``order_col`` must have unique values (aggregate first).  Each range of the order is summed on its own
-    and moved up by the ranges before it.  Adds ``cum_<col>`` columns.
+    and moved up by the ranges before it; ``buckets`` sets how many there are.  Adds ``cum_<col>`` columns.
     """
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    ranges = _in_ranges(df, [order])
+    ranges = _in_ranges(df, [order], buckets)
     totals = ranges.groupBy("__range").agg(*[F.sum(c).alias(f"__t_{c}") for c in sum_cols])
     # One row per range.
     before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
@@ -69,10 +70,10 @@ def rank_in_group(df: DataFrame, by: Sequence[str], order: Column, n: int | None
     return out.where(F.col("rank") <= n) if n is not None else out
 
 
-def row_index(df: DataFrame, order: str) -> DataFrame:
+def row_index(df: DataFrame, order: str, buckets: int | None = None) -> DataFrame:
     """Dense 0-based index along a numeric ``order`` column (unique values), without a global window."""
     counted = df.withColumn("__one", F.lit(1))
-    out = global_running_sum(counted, order, ["__one"])
+    out = global_running_sum(counted, order, ["__one"], buckets=buckets)
     return out.withColumn("row_index", F.col("cum___one") - 1).drop("__one", "cum___one")
 
 
