@@ -16,6 +16,10 @@ from lodestar.plans import text_analytics as ta
 TEXTS = ["a b a b c", "b", "", None, "a a a", "c b a b"]
 
 
+def _documents(spark, ids):
+    return ta.with_tokens(spark.createDataFrame(list(zip(ids, TEXTS)), "doc_id long, text string"))
+
+
 def test_terms_counted_in_rows_equal_grouped_ones(spark):
     for ids in (range(6), [0, 1, 2, 3, 0, None]):
         expected = Counter((i, token) for i, text in zip(ids, TEXTS) for token in (text or "").split())
