@@ -34,6 +34,8 @@ THRESHOLD_PERCENT = 75
 MINIMA, ROWS, BITS = 128, 4, 4
 #: Estimated similarity from which full sets are compared: six standard errors below the threshold.
 CANDIDATE_ESTIMATE = 0.5
+#: Documents that one task hands on from a checkpoint, so that few texts are not shuffled in many tiny files.
+TASK_DOCUMENTS = 10_000
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 2 ** 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -184,19 +186,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (its smallest linked doc_id), kept."""
     checkpoint_root(docs.sparkSession)
     sketched = sketches(docs).checkpoint()
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, sketched.count() // TASK_DOCUMENTS)
+    sketched = sketched.coalesce(tasks)
     same = ["set_high", "set_low", "n_shingles"]
     classes = (sketched.where("n_shingles > 0").groupBy(*same)
                .agg(F.min(F.struct("doc_id", "planes", "bands")).alias("first"))
-               .select(*same, "first.*").checkpoint())
+               .select(*same, "first.*").checkpoint().coalesce(tasks))
     planes = classes.select("doc_id", "planes")
     banded = classes.select("doc_id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = banded.join(buckets, "band").checkpoint()
+    shared = banded.join(buckets, "band").checkpoint().coalesce(tasks)
     # The leader of a bucket is its most central member: the one with the most company in all its bands.
     company = shared.groupBy("doc_id").agg(F.sum("n").alias("company"))
     leaders = shared.join(company, "doc_id").groupBy("band").agg(
         F.max_by("doc_id", F.struct("company", -F.col("doc_id"))).alias("leader"), F.max("company").alias("company"))
-    sets = shingle_sets(docs, shared).checkpoint()
+    leaders = leaders.checkpoint().coalesce(tasks)
+    sets = shingle_sets(docs, shared).checkpoint().coalesce(tasks)
     near = F.col("estimate") >= CANDIDATE_ESTIMATE
 
     def estimated(pairs: DataFrame) -> DataFrame:
@@ -206,8 +211,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 .where(near).select("a", "b"))
 
     stars = (shared.join(leaders, "band").where("doc_id <> leader")
-             .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct())
-    links = _confirmed(estimated(stars), sets).checkpoint()
+             .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct().checkpoint().coalesce(tasks))
+    links = _confirmed(estimated(stars).checkpoint().coalesce(tasks), sets)
     found = connected_components(links)
 
     members = (shared.select("band", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -219,13 +224,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     hubs = main.join(leaders, "band").groupBy("main").agg(
         F.max_by("leader", F.struct("company", -F.col("leader"))).alias("leader"))
     open_members = (members.join(main.join(hubs, "main"), "band")
-                    .join(classes.select("doc_id", "n_shingles", "planes"), "doc_id").checkpoint())
+                    .join(classes.select("doc_id", "n_shingles", "planes"), "doc_id").checkpoint().coalesce(tasks))
     common = F.col("n_shingles") - F.coalesce("lone", F.lit(0))
     able = (open_members.join(_lone_shingles(open_members, sets), "doc_id", "left").withColumn("common", common)
             .where(100 * F.col("common") >= THRESHOLD_PERCENT * F.col("n_shingles")).drop("lone"))
-    able = able.join(able.where("component <> main").select("band").distinct(), "band", "left_semi").checkpoint()
+    able = able.join(able.where("component <> main").select("band").distinct(), "band", "left_semi")
+    able = able.checkpoint().coalesce(tasks)
     able = able.join(_held_of_leader(able, sets), ["doc_id", "leader"]).withColumn(
-        "others", F.greatest(F.col("common") - F.col("n_held"), F.lit(0)))
+        "others", F.greatest(F.col("common") - F.col("n_held"), F.lit(0))).checkpoint().coalesce(tasks)
 
     def side(name: str) -> DataFrame:
         return able.select("band", "main", *(F.col(column).alias(f"{name}_{label}") for column, label in {
@@ -237,8 +243,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         & (estimated_similarity(F.col("x_planes"), F.col("y_planes")) >= CANDIDATE_ESTIMATE) & _may_be_linked())
     rest = (across.select(F.least("x_id", "y_id").alias("a"), F.greatest("x_id", "y_id").alias("b")).distinct()
             .join(stars, ["a", "b"], "left_anti"))
-    more = _confirmed(rest, sets)
-    found = connected_components(links.union(more))
+    more = _confirmed(rest.checkpoint().coalesce(tasks), sets)
+    # Members hang on their component already, so only the new links are left to follow.
+    found = connected_components(found.toDF("a", "b").union(more))
 
     labelled = (classes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                 .select(*same, F.coalesce("component", "doc_id").alias("component_id")))
